@@ -1,0 +1,344 @@
+"""Exact geometric predicates as Spark SQL expressions.
+
+Predicates must not depend on rounding: two stored doubles either touch or do
+not.  Each pair of geometries is moved into a shared *integer frame*: every
+coordinate becomes ``(v - anchor) * 2**k`` for one anchor vertex and the
+smallest ``k`` of a few candidates for which all such values are integers of at
+most 2**52 and the subtraction is exact.  In that frame every orientation test
+is a determinant of integers.  It is evaluated in doubles first; only when the
+double result is within its rounding bound (Shewchuk's static filter) is it
+recomputed in ``DECIMAL(38,0)``, which holds the exact value.  Pairs for which
+no frame exists (coordinates spread over too many binary orders) fall back to
+plain double arithmetic; the context's ``exact`` field reports which rows
+those are.
+
+The builders return SQL expression text over column names; ``col(...)`` turns
+it into a ``Column`` with one parse.  Everything runs inside the row, in the
+executors' JVMs: a pair's two geometries never leave the task that read them.
+Shared per-row values are bound once with ``let`` so that lambdas only touch
+lambda variables.
+"""
+
+from __future__ import annotations
+
+import itertools
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Candidate binary scales of the integer frame, tried in order.  2**-24 is the
+# grid of generated data; the others cover loaded or moved data.
+FRAME_SCALES = (24, 30, 36, 42, 48)
+TWO52 = "4503599627370496D"
+TWO53 = "9007199254740992D"
+# Relative error bound of a 2x2 determinant of exact doubles.
+DET_ERR = "3.3306690738754716E-16D"
+
+VTX_DDL = "struct<x:double,y:double,z:double>"
+EDGE_DDL = "struct<ax:double,ay:double,az:double,bx:double,by:double,bz:double>"
+
+_ids = itertools.count()
+
+
+def _n(prefix: str = "v") -> str:
+    return f"_{prefix}{next(_ids)}"
+
+
+def col(text: str) -> Column:
+    return F.expr(text)
+
+
+def lam(fn) -> str:
+    v = _n()
+    return f"{v} -> {fn(v)}"
+
+
+def lam2(fn) -> str:
+    a, b = _n("a"), _n("b")
+    return f"({a}, {b}) -> {fn(a, b)}"
+
+
+def let(fn, **values: str) -> str:
+    """Evaluate ``values`` once per row and hand them to ``fn`` as one struct."""
+    c = _n("c")
+    fields = ", ".join(f"'{k}', {v}" for k, v in values.items())
+    return f"transform(array(named_struct({fields})), {c} -> {fn(c)})[0]"
+
+
+def vertices(g: str) -> str:
+    return f"flatten(transform(({g}).parts, {lam(lambda p: f'flatten({p}.rings)')}))"
+
+
+def _sign(x: str) -> str:
+    return f"(CASE WHEN {x} > 0 THEN 1 WHEN {x} < 0 THEN -1 ELSE 0 END)"
+
+
+def _dec(x: str) -> str:
+    return f"cast(cast({x} as bigint) as decimal(38,0))"
+
+
+# ---------------------------------------------------------------- frame
+
+
+def _exact_offset(v: str, a: str, k: int) -> str:
+    """``(v - a) * 2**k`` is exact and an integer of at most 2**52."""
+    d = f"({v} - {a})"
+    bb = f"({d} - {v})"
+    err = f"(({v} - ({d} - {bb})) + (-{a} - {bb}))"
+    i = f"({d} * {float(2 ** k)}D)"
+    return f"({err} = 0 AND abs({i}) <= {TWO52} AND {i} % 1.0D = 0)"
+
+
+def pair_frame(*geoms: str) -> str:
+    """struct(ax, ay, az, k, s) shared by the given geometries of one row.
+
+    ``s`` is ``2**k``; ``k`` is null when no candidate scale is exact.
+    """
+    empty = f"cast(array() as array<{VTX_DDL}>)"
+    vs = "concat(" + ", ".join(f"coalesce({vertices(g)}, {empty})" for g in geoms) + ")"
+
+    def frame(c):
+        def ok(k):
+            return f"forall({c}.vs, " + lam(lambda v: (
+                f"{_exact_offset(v + '.x', c + '.ax', k)} AND {_exact_offset(v + '.y', c + '.ay', k)}"
+                f" AND ({v}.z IS NULL OR {_exact_offset(v + '.z', c + '.az', k)})")) + ")"
+        cases = " ".join(f"WHEN {ok(k)} THEN {k}" for k in FRAME_SCALES)
+        k = f"(CASE WHEN size({c}.vs) = 0 THEN CAST(NULL AS INT) {cases} ELSE CAST(NULL AS INT) END)"
+        return let(lambda d: (f"named_struct('ax', {c}.ax, 'ay', {c}.ay, 'az', {c}.az, 'k', {d}.k, "
+                              f"'s', CASE WHEN {d}.k IS NULL THEN 1.0D ELSE pow(2.0D, {d}.k) END)"), k=k)
+
+    def anchor(c):
+        zs = f"filter({c}.vs, {lam(lambda v: f'{v}.z IS NOT NULL')})"
+        return let(frame, vs=f"{c}.vs", ax=f"coalesce(get({c}.vs, 0).x, 0D)", ay=f"coalesce(get({c}.vs, 0).y, 0D)",
+                   az=f"coalesce(get({zs}, 0).z, 0D)")
+
+    return let(anchor, vs=vs)
+
+
+def map_vertices(g: str, fn) -> str:
+    inner = lam(lambda p: f"named_struct('dim', {p}.dim, 'rings', transform({p}.rings, "
+                          + lam(lambda r: f"transform({r}, {lam(fn)})") + "))")
+    return (f"CASE WHEN ({g}) IS NULL THEN NULL ELSE named_struct('kind', ({g}).kind, 'has_z', ({g}).has_z, "
+            f"'parts', transform(({g}).parts, {inner})) END")
+
+
+def to_frame(g: str, fr: str) -> str:
+    def body(c):
+        f = f"{c}.fr"
+        return map_vertices(f"{c}.g", lambda v: (
+            f"named_struct('x', ({v}.x - {f}.ax) * {f}.s, 'y', ({v}.y - {f}.ay) * {f}.s, "
+            f"'z', ({v}.z - {f}.az) * {f}.s)"))
+    return let(body, g=g, fr=fr)
+
+
+# ---------------------------------------------------------------- orientation
+
+
+def det2_sign(a: str, b: str, c: str, d: str, exact: str) -> str:
+    """Sign of ``a*d - b*c`` for integer-valued doubles (exact frame)."""
+    l, r = f"(({a}) * ({d}))", f"(({b}) * ({c}))"
+    det = f"({l} - {r})"
+    mag = f"(abs({l}) + abs({r}))"
+    exact_det = f"({_dec(a)} * {_dec(d)} - {_dec(b)} * {_dec(c)})"
+    return (f"(CASE WHEN NOT {exact} OR {mag} < {TWO53} OR abs({det}) > {DET_ERR} * {mag} "
+            f"THEN {_sign(det)} ELSE {_sign(exact_det)} END)")
+
+
+def orient(ax, ay, bx, by, cx, cy, exact: str) -> str:
+    """+1 when c lies left of a->b, -1 right, 0 on the line."""
+    return det2_sign(f"{bx} - {ax}", f"{by} - {ay}", f"{cx} - {ax}", f"{cy} - {ay}", exact)
+
+
+# ---------------------------------------------------------------- edges
+
+
+def ring_edges(r: str, with_z: bool = False) -> str:
+    """Consecutive vertex pairs of a ring; a one-vertex ring is one zero-length edge."""
+    def edge(a, b):
+        az, bz = (f"{a}.z", f"{b}.z") if with_z else ("CAST(NULL AS DOUBLE)", "CAST(NULL AS DOUBLE)")
+        return f"named_struct('ax', {a}.x, 'ay', {a}.y, 'az', {az}, 'bx', {b}.x, 'by', {b}.y, 'bz', {bz})"
+    pairs = f"transform(slice({r}, 1, greatest(size({r}) - 1, 0)), {lam2(lambda a, i: edge(a, f'{r}[{i} + 1]'))})"
+    return f"(CASE WHEN size({r}) = 1 THEN array({edge(f'{r}[0]', f'{r}[0]')}) ELSE {pairs} END)"
+
+
+def part_edges(p: str, with_z: bool = False) -> str:
+    return f"flatten(transform({p}.rings, {lam(lambda r: ring_edges(r, with_z))}))"
+
+
+def geom_edges(g: str, with_z: bool = False) -> str:
+    """Every edge of every part (points give zero-length edges)."""
+    return (f"coalesce(flatten(transform(({g}).parts, {lam(lambda p: part_edges(p, with_z))})), "
+            f"cast(array() as array<{EDGE_DDL}>))")
+
+
+def surface_edges(g: str) -> str:
+    """One edge list per surface part, for point-in-surface parity tests."""
+    surf = f"filter(({g}).parts, {lam(lambda p: f'{p}.dim = 2')})"
+    return f"coalesce(transform({surf}, {lam(part_edges)}), cast(array() as array<array<{EDGE_DDL}>>))"
+
+
+def probes(g: str) -> str:
+    """First vertex of every part: enough to detect containment without crossings."""
+    nonempty = f"filter(({g}).parts, {lam(lambda p: f'size({p}.rings) > 0')})"
+    return f"coalesce(transform({nonempty}, {lam(lambda p: f'{p}.rings[0][0]')}), cast(array() as array<{VTX_DDL}>))"
+
+
+def bbox_of_edges(e: str) -> str:
+    def ext(fn, axis):
+        return (f"{fn}(concat(transform({e}, {lam(lambda x: f'{x}.a{axis}')}), "
+                f"transform({e}, {lam(lambda x: f'{x}.b{axis}')})))")
+    return (f"named_struct('minx', {ext('array_min', 'x')}, 'maxx', {ext('array_max', 'x')}, "
+            f"'miny', {ext('array_min', 'y')}, 'maxy', {ext('array_max', 'y')})")
+
+
+def boxes_overlap(b1: str, b2: str) -> str:
+    return (f"({b1}.minx <= {b2}.maxx AND {b2}.minx <= {b1}.maxx AND "
+            f"{b1}.miny <= {b2}.maxy AND {b2}.miny <= {b1}.maxy)")
+
+
+def edge_box_hits(e: str, bb: str) -> str:
+    return (f"(least({e}.ax, {e}.bx) <= {bb}.maxx AND greatest({e}.ax, {e}.bx) >= {bb}.minx AND "
+            f"least({e}.ay, {e}.by) <= {bb}.maxy AND greatest({e}.ay, {e}.by) >= {bb}.miny)")
+
+
+def edges_box_overlap(a: str, b: str, u: str = "x", v: str = "y") -> str:
+    def ov(w):
+        return (f"least({a}.a{w}, {a}.b{w}) <= greatest({b}.a{w}, {b}.b{w}) AND "
+                f"least({b}.a{w}, {b}.b{w}) <= greatest({a}.a{w}, {a}.b{w})")
+    return f"({ov(u)} AND {ov(v)})"
+
+
+def segments_meet(a: str, b: str, exact: str, u: str = "x", v: str = "y") -> str:
+    """Closed segments a and b share a point in the (u, v) projection."""
+    def p(s, e, w):
+        return f"{s}.{e}{w}"
+
+    A, B, C, D = ((p(a, "a", u), p(a, "a", v)), (p(a, "b", u), p(a, "b", v)),
+                  (p(b, "a", u), p(b, "a", v)), (p(b, "b", u), p(b, "b", v)))
+
+    def body(o):
+        return (f"CASE WHEN {o}.o1 = 0 AND {o}.o2 = 0 AND {o}.o3 = 0 AND {o}.o4 = 0 THEN true "
+                f"ELSE {o}.o1 * {o}.o2 <= 0 AND {o}.o3 * {o}.o4 <= 0 END")
+    signs = let(body, o1=orient(*A, *B, *C, exact), o2=orient(*A, *B, *D, exact),
+                o3=orient(*C, *D, *A, exact), o4=orient(*C, *D, *B, exact))
+    return f"({edges_box_overlap(a, b, u, v)} AND {signs})"
+
+
+def point_on_edge(e: str, px: str, py: str, exact: str) -> str:
+    in_box = (f"least({e}.ax, {e}.bx) <= {px} AND {px} <= greatest({e}.ax, {e}.bx) AND "
+              f"least({e}.ay, {e}.by) <= {py} AND {py} <= greatest({e}.ay, {e}.by)")
+    return f"({in_box} AND {orient(f'{e}.ax', f'{e}.ay', f'{e}.bx', f'{e}.by', px, py, exact)} = 0)"
+
+
+def ray_crosses(e: str, px: str, py: str, exact: str) -> str:
+    """Edge crosses the ray from (px, py) toward +x (half-open in y)."""
+    o = orient(f"{e}.ax", f"{e}.ay", f"{e}.bx", f"{e}.by", px, py, exact)
+    return (f"(({e}.ay > {py}) <> ({e}.by > {py}) AND greatest({e}.ax, {e}.bx) >= {px} AND "
+            f"{o} * (CASE WHEN {e}.by > {e}.ay THEN 1 ELSE -1 END) > 0)")
+
+
+def inside_rings(edges: str, px: str, py: str, exact: str) -> str:
+    """Strictly inside by ray parity (shell and holes of one surface part)."""
+    return f"(size(filter({edges}, {lam(lambda e: ray_crosses(e, px, py, exact))})) % 2 = 1)"
+
+
+# ---------------------------------------------------------------- pair context
+
+
+CTX_FIELDS = ("exact", "s", "fr", "f1", "f2", "e1", "e2", "s1", "s2", "p1", "p2", "bb1", "bb2")
+
+
+def pair_context(g1: str, g2: str, with_z: bool = False) -> str:
+    """Per-row struct of everything the pair tests share, computed once.
+
+    Fields: ``exact`` (the frame is exact), ``s`` (frame scale), ``fr``,
+    ``f1``/``f2`` (geometries in frame coordinates), ``e1``/``e2`` (edges),
+    ``s1``/``s2`` (edge lists of surface parts), ``p1``/``p2`` (one vertex per
+    part), ``bb1``/``bb2`` (boxes of the edges).
+    """
+    def stage2(c):
+        return ("named_struct(" + ", ".join(
+            f"'{k}', {c}.{k}" for k in ("exact", "s", "fr", "f1", "f2", "e1", "e2"))
+            + f", 's1', {surface_edges(c + '.f1')}, 's2', {surface_edges(c + '.f2')}"
+            + f", 'p1', {probes(c + '.f1')}, 'p2', {probes(c + '.f2')}"
+            + f", 'bb1', {bbox_of_edges(c + '.e1')}, 'bb2', {bbox_of_edges(c + '.e2')})")
+
+    def stage1(c):
+        return let(stage2, exact=f"{c}.fr.k IS NOT NULL", s=f"{c}.fr.s", fr=f"{c}.fr", f1=f"{c}.f1", f2=f"{c}.f2",
+                   e1=geom_edges(f"{c}.f1", with_z), e2=geom_edges(f"{c}.f2", with_z))
+
+    def stage0(c):
+        return let(stage1, fr=f"{c}.fr", f1=to_frame(f"{c}.g1", f"{c}.fr"), f2=to_frame(f"{c}.g2", f"{c}.fr"))
+
+    return let(stage0, g1=g1, g2=g2, fr=pair_frame(g1, g2))
+
+
+def intersects_ctx(c: str) -> str:
+    """Plan-view intersection of two non-empty geometries of a pair context."""
+    ex = f"{c}.exact"
+
+    def body(d):
+        edge_hit = f"exists({d}.e1f, " + lam(lambda a: f"exists({d}.e2f, " + lam(
+            lambda b: segments_meet(a, b, ex)) + ")") + ")"
+        in2 = f"exists({c}.p1, " + lam(lambda v: f"exists({c}.s2, " + lam(
+            lambda s: inside_rings(s, v + ".x", v + ".y", ex)) + ")") + ")"
+        in1 = f"exists({c}.p2, " + lam(lambda v: f"exists({c}.s1, " + lam(
+            lambda s: inside_rings(s, v + ".x", v + ".y", ex)) + ")") + ")"
+        return f"({edge_hit} OR {in2} OR {in1})"
+
+    filtered = let(body, e1f=f"filter({c}.e1, {lam(lambda e: edge_box_hits(e, c + '.bb2'))})",
+                   e2f=f"filter({c}.e2, {lam(lambda e: edge_box_hits(e, c + '.bb1'))})")
+    return f"({boxes_overlap(c + '.bb1', c + '.bb2')} AND {filtered})"
+
+
+def null_empty_guard(g1: str, g2: str, value: str) -> str:
+    """Null when either geometry is null, false when either is empty."""
+    return (f"(CASE WHEN ({g1}) IS NULL OR ({g2}) IS NULL THEN CAST(NULL AS BOOLEAN) "
+            f"WHEN size(({g1}).parts) = 0 OR size(({g2}).parts) = 0 THEN false ELSE {value} END)")
+
+
+def lines_meet_3d(c: str) -> str:
+    """Some segment of each 3D edge list shares a point in space.
+
+    Two segments meet in space exactly when they are coplanar and meet in all
+    three axis projections: one of the projections is faithful to their plane.
+    """
+    ex = f"{c}.exact"
+
+    def coplanar(a, b):
+        u = [f"({a}.b{w} - {a}.a{w})" for w in "xyz"]
+        v = [f"({b}.a{w} - {a}.a{w})" for w in "xyz"]
+        w = [f"({b}.b{t} - {a}.a{t})" for t in "xyz"]
+
+        def triple(f):
+            return (f"{f(u[0])} * ({f(v[1])} * {f(w[2])} - {f(v[2])} * {f(w[1])}) - "
+                    f"{f(u[1])} * ({f(v[0])} * {f(w[2])} - {f(v[2])} * {f(w[0])}) + "
+                    f"{f(u[2])} * ({f(v[0])} * {f(w[1])} - {f(v[1])} * {f(w[0])})")
+        return f"(CASE WHEN {ex} THEN ({triple(_dec)}) = 0 ELSE ({triple(lambda x: x)}) = 0 END)"
+
+    def meet(a, b):
+        return (f"({segments_meet(a, b, ex, 'x', 'y')} AND {segments_meet(a, b, ex, 'x', 'z')} AND "
+                f"{segments_meet(a, b, ex, 'y', 'z')} AND {coplanar(a, b)})")
+
+    pairs = f"exists({c}.e1, " + lam(lambda a: f"exists({c}.e2, " + lam(lambda b: meet(a, b)) + ")") + ")"
+    return f"({boxes_overlap(c + '.bb1', c + '.bb2')} AND {pairs})"
+
+
+def z_range_overlap(c: str) -> str:
+    def zs(g):
+        return f"transform({vertices(g)}, {lam(lambda v: f'{v}.z')})"
+    return (f"(array_min({zs(c + '.f1')}) <= array_max({zs(c + '.f2')}) AND "
+            f"array_min({zs(c + '.f2')}) <= array_max({zs(c + '.f1')}))")
+
+
+# ---------------------------------------------------------------- distances
+
+
+def point_segment_d2(px: str, py: str, e: str) -> str:
+    def body(c):
+        t = (f"CASE WHEN {c}.l2 = 0 THEN 0D ELSE least(1D, greatest(0D, "
+             f"(({px} - {e}.ax) * {c}.dx + ({py} - {e}.ay) * {c}.dy) / {c}.l2)) END")
+        return let(lambda d: (f"pow({e}.ax + {d}.t * {c}.dx - {px}, 2) + pow({e}.ay + {d}.t * {c}.dy - {py}, 2)"),
+                   t=t)
+    return let(body, dx=f"{e}.bx - {e}.ax", dy=f"{e}.by - {e}.ay",
+               l2=f"pow({e}.bx - {e}.ax, 2) + pow({e}.by - {e}.ay, 2)")
