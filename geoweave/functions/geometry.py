@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 GEOM_DDL = (
     "struct<kind:string,has_z:boolean,parts:array<struct<dim:tinyint,"
@@ -30,6 +31,13 @@ VERTEX_DDL = "struct<x:double,y:double,z:double>"
 RING_DDL = f"array<{VERTEX_DDL}>"
 PART_DDL = f"struct<dim:tinyint,rings:array<{RING_DDL}>>"
 
+VERTEX_TYPE = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType()),
+                            T.StructField("z", T.DoubleType())])
+PART_TYPE = T.StructType([T.StructField("dim", T.ByteType()),
+                          T.StructField("rings", T.ArrayType(T.ArrayType(VERTEX_TYPE)))])
+GEOM_TYPE = T.StructType([T.StructField("kind", T.StringType()), T.StructField("has_z", T.BooleanType()),
+                          T.StructField("parts", T.ArrayType(PART_TYPE))])
+
 # Kinds whose members are stored one part each.
 MULTI_KINDS = ("MULTIPOINT", "MULTILINESTRING", "MULTIPOLYGON", "GEOMETRYCOLLECTION", "TIN", "SOLID")
 
