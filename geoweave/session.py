@@ -53,3 +53,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not path:
         raise ValueError("spark.checkpoint.dir is not set on this session")
     return path
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Default folder for a job's stored output: ``<checkpoint dir>/tables/<name>``.
+
+    Jobs that write tables take an explicit path; this is their default, kept
+    in the shared folder the cluster names for checkpoints, else under the
+    session's warehouse folder.
+    """
+    try:
+        root = checkpoint_dir(spark)
+    except ValueError:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    return f"{root.rstrip('/')}/tables/{name}"
