@@ -1,15 +1,20 @@
 """Pair measures: least distance and longest vertex-to-vertex segment.
 
-Both work in the pair's integer frame (see ``functions.robust``) inside the
-row, then scale results back; no shuffle of geometry.
+The distance works in the pair's integer frame (see ``functions.robust``)
+inside the row; the longest segment compares all vertex pairs of a row at
+once in NumPy, inside Arrow batches.  Neither shuffles geometry.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoweave.functions import planar
 from geoweave.functions import robust as R
+from geoweave.functions.geometry import GEOM_DDL
+from geoweave.operators.rowwise import map_rows
 from geoweave.sources.tables import first_per_key, spread
 
 
@@ -43,53 +48,49 @@ def pair_distances(pairs: DataFrame) -> DataFrame:
     return first_per_key(d, "pair_id", ["distance"])
 
 
-def with_longest_line(df: DataFrame, g1: str = "geom1", g2: str = "geom2") -> DataFrame:
-    """Adds ``length`` and ``geom``: the segment between the farthest vertex pair.
+def longest_line(g1, g2):
+    """(length, a, b): the farthest vertex pair, a from ``g1`` and b from ``g2``.
 
-    Ties on length go to the smallest unordered endpoint pair, compared by
-    (x, y) of the lower endpoint, then of the higher; the segment runs from
-    the first geometry's vertex to the second's.  Squared lengths are exact
-    decimals of frame integers when the frame is exact.
+    Squared lengths are compared in doubles, and the near-ties among the top
+    candidates again exactly on integers; remaining ties go to the smallest
+    unordered endpoint pair, by (x, y) of the lower endpoint then the higher.
     """
-    df = df.withColumn("_fr", R.col(R.pair_frame(g1, g2)))
-    df = df.withColumn("_f1", R.col(R.to_frame(g1, "_fr"))).withColumn("_f2", R.col(R.to_frame(g2, "_fr")))
-    v1 = R.vertices("_f1")
-    v2 = R.vertices("_f2")
-    exact = "_fr.k IS NOT NULL"
-
-    def cand(a: str, ia: str, b: str, ib: str) -> str:
-        dx, dy = f"({a}.x - {b}.x)", f"({a}.y - {b}.y)"
-        d2 = (f"CASE WHEN {exact} THEN {R._dec(dx)} * {R._dec(dx)} + {R._dec(dy)} * {R._dec(dy)} "
-              f"ELSE cast({dx} * {dx} + {dy} * {dy} as decimal(38,0)) END")
-        a_low = f"({a}.x < {b}.x OR ({a}.x = {b}.x AND {a}.y <= {b}.y))"
-        lo_x, lo_y = f"(CASE WHEN {a_low} THEN {a}.x ELSE {b}.x END)", f"(CASE WHEN {a_low} THEN {a}.y ELSE {b}.y END)"
-        hi_x, hi_y = f"(CASE WHEN {a_low} THEN {b}.x ELSE {a}.x END)", f"(CASE WHEN {a_low} THEN {b}.y ELSE {a}.y END)"
-        return (f"named_struct('nd2', -({d2}), 'lx', {lo_x}, 'ly', {lo_y}, 'hx', {hi_x}, 'hy', {hi_y}, "
-                f"'ia', {ia}, 'ib', {ib})")
-
-    def best(c: str) -> str:
-        outer = R.lam2(lambda acc, ai: (
-            f"aggregate(sequence(0, size({c}.v2) - 1), {acc}, "
-            + R.lam2(lambda acc2, bi: f"least({acc2}, {cand(f'{c}.v1[{ai}]', ai, f'{c}.v2[{bi}]', bi)})") + ")"))
-        init = cand(f"{c}.v1[0]", "0", f"{c}.v2[0]", "0")
-        return f"aggregate(sequence(0, size({c}.v1) - 1), {init}, {outer})"
-
-    pick = R.let(best, v1=v1, v2=v2)
-    df = df.withColumn("_best", R.col(
-        f"CASE WHEN ({g1}) IS NULL OR ({g2}) IS NULL OR size(({g1}).parts) = 0 OR size(({g2}).parts) = 0 "
-        f"THEN NULL ELSE {pick} END"))
-    ov1, ov2 = R.vertices(g1), R.vertices(g2)
-    a = f"{ov1}[_best.ia]"
-    b = f"{ov2}[_best.ib]"
-    geom = (f"named_struct('kind', 'LINESTRING', 'has_z', false, 'parts', array(named_struct('dim', cast(1 as tinyint), "
-            f"'rings', array(array(named_struct('x', {a}.x, 'y', {a}.y, 'z', CAST(NULL AS DOUBLE)), "
-            f"named_struct('x', {b}.x, 'y', {b}.y, 'z', CAST(NULL AS DOUBLE)))))))")
-    length = f"sqrt(pow({a}.x - {b}.x, 2) + pow({a}.y - {b}.y, 2))"
-    return (df.filter("_best IS NOT NULL")
-              .withColumn("length", R.col(length)).withColumn("geom", R.col(geom))
-              .drop("_fr", "_f1", "_f2", "_best"))
+    if g1 is None or g2 is None or not g1["parts"] or not g2["parts"]:
+        return None
+    v1 = [(v["x"], v["y"]) for p in g1["parts"] for r in p["rings"] for v in r]
+    v2 = [(v["x"], v["y"]) for p in g2["parts"] for r in p["rings"] for v in r]
+    a, b = np.array(v1), np.array(v2)
+    d2 = (a[:, None, 0] - b[None, :, 0]) ** 2 + (a[:, None, 1] - b[None, :, 1]) ** 2
+    top = d2.max()
+    ia, ib = np.nonzero(d2 >= top * (1.0 - 1e-9))
+    ints, _ = planar.to_ints(v1 + v2)
+    n1 = len(v1)
+
+    def rank(i, j):
+        (ax, ay), (bx, by) = ints[i], ints[n1 + j]
+        exact = (ax - bx) ** 2 + (ay - by) ** 2
+        lo, hi = sorted([v1[i], v2[j]])
+        return (-exact, lo, hi)
+
+    i, j = min(zip(ia.tolist(), ib.tolist()), key=lambda ij: rank(*ij))
+    pa, pb = v1[i], v2[j]
+    return float(np.hypot(pa[0] - pb[0], pa[1] - pb[1])), pa, pb
+
+
+def longest_lines(df: DataFrame, key: str, g1: str = "geom1", g2: str = "geom2") -> DataFrame:
+    """(key, length, geom) LINESTRING between the farthest vertex pair of each row."""
+    def one(r):
+        found = longest_line(r[g1], r[g2])
+        if found is None:
+            return None
+        length, pa, pb = found
+        ring = [{"x": pa[0], "y": pa[1], "z": None}, {"x": pb[0], "y": pb[1], "z": None}]
+        return {key: r[key], "length": length,
+                "geom": {"kind": "LINESTRING", "has_z": False, "parts": [{"dim": 1, "rings": [ring]}]}}
+
+    return map_rows(df.select(key, g1, g2), one, f"{key} bigint, length double, geom {GEOM_DDL}")
 
 
 def pair_longest_lines(pairs: DataFrame) -> DataFrame:
-    d = with_longest_line(spread(pairs.select("pair_id", "geom1", "geom2"))).select("pair_id", "length", "geom")
+    d = longest_lines(spread(pairs.select("pair_id", "geom1", "geom2")), "pair_id")
     return first_per_key(d, "pair_id", ["length", "geom"])
