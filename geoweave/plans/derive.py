@@ -197,3 +197,32 @@ def workload_triangulate_poly(spark: SparkSession, base: str) -> DataFrame:
     per = map_rows(pairs, one, "n_vertices int, triangles bigint, triangle_area double")
     return per.groupBy("n_vertices").agg(F.count("*").alias("pairs"), F.sum("triangles").alias("triangles"),
                                          F.sum("triangle_area").alias("triangle_area"))
+
+
+# ---------------------------------------------------------------- buffers
+
+BUFFER_RADIUS = 2.0
+BUFFER_QUAD_SEGS = 4
+
+
+def buffer_polygon(g, r: float = BUFFER_RADIUS, quad_segs: int = BUFFER_QUAD_SEGS):
+    """Area of the chord-drawn buffer of a non-empty POLYGON geometry, or None."""
+    from geoweave.functions.buffers import buffer_area
+    if g is None or g["kind"] != "POLYGON" or not g["parts"]:
+        return None
+    rings = [[(v["x"], v["y"]) for v in ring] for ring in g["parts"][0]["rings"]]
+    return buffer_area(rings, r, quad_segs)
+
+
+def workload_buffer_poly(spark: SparkSession, base: str) -> DataFrame:
+    """Per vertex count: pairs, and total area within distance 2 of each geom1 polygon."""
+    pairs = (read_table(spark, base, "shape_pairs").filter(F.col("recipe") == "poly_poly")
+             .select("pair_id", "n_vertices", "geom1").dropDuplicates(["pair_id"]))
+    pairs = pairs.repartition(spark.sparkContext.defaultParallelism * 4)
+
+    def one(r):
+        return {"n_vertices": r["n_vertices"], "buffer_area": buffer_polygon(r["geom1"])}
+
+    per = map_rows(pairs, one, "n_vertices int, buffer_area double")
+    return per.groupBy("n_vertices").agg(F.count("*").alias("pairs"),
+                                         F.coalesce(F.sum("buffer_area"), F.lit(0.0)).alias("buffer_area"))

@@ -97,3 +97,22 @@ def test_hull_degenerate_sets():
     assert planar.hull_corners([(0.0, 0.0), (2.0, 2.0), (1.0, 1.0)]) == [(0.0, 0.0), (2.0, 2.0)]
     assert planar.hull_corners([(0.0, 0.0), (1.0, 0.0), (0.5, 0.0), (1.0, 1.0), (0.0, 1.0)]) == [
         (0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0)]
+
+
+def test_buffer_of_square_matches_chord_drawn_area():
+    from geoweave.functions.buffers import buffer_area
+    square = [(0.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0), (0.0, 0.0)]
+    assert buffer_area([square]) == pytest.approx(192.245870, abs=1e-6)
+    assert buffer_area([square[::-1]]) == pytest.approx(192.245870, abs=1e-6)
+
+
+def test_buffer_is_below_exact_and_within_half_percent_for_convex_shapes():
+    from geoweave.functions.buffers import buffer_area
+    rng = random.Random(3)
+    pts = [(rng.uniform(-8, 8), rng.uniform(-8, 8)) for _ in range(30)]
+    hull = planar.hull_corners(pts)
+    ring = hull + hull[:1]
+    perimeter = sum(math.dist(ring[i], ring[i + 1]) for i in range(len(hull)))
+    exact = _area(hull) + 2.0 * perimeter + math.pi * 4.0
+    got = buffer_area([ring])
+    assert got <= exact and got >= exact * 0.995
