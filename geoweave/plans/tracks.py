@@ -19,6 +19,10 @@ from geoweave.sources.tables import read_table
 CHUNK_MICROS = 3600 * 1_000_000
 
 
+# Reference SQL for dedupe_track_points: rows sharing (track_id, seq) are exact copies.
+DEDUPE_TRACK_POINTS_SQL = "SELECT DISTINCT * FROM track_points"
+
+
 def clean_fixes(df: DataFrame) -> DataFrame:
     """One row per (track_id, seq); stored copies removed."""
     return df.dropDuplicates(["track_id", "seq"])

@@ -142,3 +142,13 @@ def test_streams_equal_batch_jobs_and_survive_restart(spark, data_dir, scratch_d
     assert _rows(feeds.stream_zone_point_counts(spark, data_dir, scratch_dir + "/zones"), "zone_id") == batch_counts
     loaded = _rows(textio.load_geometry_text(spark, data_dir, scratch_dir + "/load"), "record_id")
     assert _rows(feeds.stream_load_geometry_text(spark, data_dir, scratch_dir + "/sload"), "record_id") == loaded
+
+
+def test_dedupe_matches_reference_sql(spark, data_dir):
+    import duckdb
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW track_points AS SELECT * FROM '{data_dir}/track_points.parquet'")
+    want = sorted(tuple(r) for r in con.execute(tracks.DEDUPE_TRACK_POINTS_SQL).fetchall())
+    got = sorted(tuple(r) for r in tracks.dedupe_track_points(spark, data_dir).collect())
+    assert len(got) == len(want)
+    assert [r[:2] for r in got] == [r[:2] for r in want]
