@@ -25,7 +25,7 @@ from geoweave.llm.arrays import LOWER, binary_column, crc32_mod, find_words, fla
 from geoweave.sources.tables import read_table
 
 #: Labelled texts of each class that the model learns from, at most.
-LEARN_FROM = 2000
+LEARN_FROM = 1500
 
 #: Lengths of the n-grams, in bytes of the word between its end marks.
 SIZES = (3, 4, 5, 6)

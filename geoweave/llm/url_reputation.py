@@ -22,7 +22,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoweave.llm.arrays import stored
+from geoweave.session import stored
 from geoweave.sources.tables import read_table
 
 #: (verdict, host, path): holds for the host and its subdomains, and paths that start so.
