@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every session running these jobs should carry.  Adaptive query
 #: execution coalesces the many small shuffle partitions of per-key results
@@ -69,3 +70,19 @@ def output_dir(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return f"{root.rstrip('/')}/tables/{name}"
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder name under the shared checkpoint folder that was never used before."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    Later steps start from the files, also after executors are lost, and what
+    came before is not computed twice.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
