@@ -22,6 +22,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from geoweave.llm.arrays import slices
+from geoweave.llm.arrays import binary_column, flat_bytes, slices, spans_of
 from geoweave.session import new_folder
 from geoweave.sources.tables import read_table
 
@@ -43,7 +44,7 @@ END = 0
 NO_KEY = -(1 << 63)
 
 #: Bytes of text that are tokenised at once.
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 4_000_000
 
 
 def mounted(folder: str) -> str:
@@ -63,6 +64,97 @@ def load(path: str) -> Tokenizer:
     return tokenizer
 
 
+#: Bytes after which a space starts a new token: visible ASCII characters.
+BEFORE_CUT = np.zeros(256, bool)
+BEFORE_CUT[33:127] = True
+
+
+def _encode_stretches(tokenizer: Tokenizer, parts: pa.Array, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all stretches, and how many each has.
+
+    Stretches that start with a space and end visibly are encoded many at a time,
+    end to end, which changes none of their ids; the lengths of the ids' strings
+    then tell the stretches apart.  Those marked ``apart`` are encoded alone.
+    """
+    together = np.flatnonzero(~apart)
+    groups = [parts.take(pa.array(together[k:k + 2000])) for k in range(0, len(together), 2000)]
+    alone = parts.filter(pa.array(apart))
+    texts = [b"".join(g.to_pylist()).decode() for g in groups] + [p.decode() for p in alone.to_pylist()]
+    found = np.fromiter(chain.from_iterable(e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)), np.int64)
+    order = np.concatenate([together, np.flatnonzero(apart)])
+    ends = np.cumsum(pc.binary_length(parts).to_numpy()[order])
+    stop = np.searchsorted(np.cumsum(_widths(tokenizer)[found]), ends) + 1
+    sizes, start = np.empty(len(parts), np.int64), np.empty(len(parts), np.int64)
+    start[order] = np.concatenate([[0], stop[:-1]])[:len(order)]
+    sizes[order] = np.diff(stop, prepend=0)
+    return found[spans_of(start, sizes)], sizes
+
+
+class Known:
+    """Ids of the stretches that a worker met lately: rare words cost far more to encode than to find again."""
+
+    MOST = 1_000_000
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.parts, self.flat, self.sizes = pa.array([], pa.large_binary()), np.zeros(0, np.int32), np.zeros(0, np.int64)
+
+    def look_up(self, parts: pa.Array, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A flat array of ids; where each part's begin in it, and how many they are."""
+        if len(self.parts) > self.MOST:
+            self.__init__(self.tokenizer)
+        at = pc.fill_null(pc.index_in(parts, self.parts), -1).to_numpy().astype(np.int64)
+        new = at < 0
+        flat, sizes = _encode_stretches(self.tokenizer, parts.filter(pa.array(new)), apart[new])
+        at[new] = len(self.parts) + np.arange(len(sizes))
+        self.parts = pa.concat_arrays([self.parts, parts.filter(pa.array(new))])
+        self.flat = np.concatenate([self.flat, flat.astype(np.int32)])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        return self.flat, (np.cumsum(self.sizes) - self.sizes)[at], self.sizes[at]
+
+
+_known = lru_cache(maxsize=1)(Known)
+
+
+@lru_cache(maxsize=1)
+def _widths(tokenizer: Tokenizer) -> np.ndarray:
+    """Bytes that each id stands for; a byte-level vocabulary writes one character for each."""
+    widths = np.zeros(tokenizer.get_vocab_size(), np.int64)
+    for piece, k in tokenizer.get_vocab().items():
+        widths[k] = len(piece)
+    return widths
+
+
+def encode(tokenizer: Tokenizer, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all rows, each with its end id, and each row's first.
+
+    The tokenizer splits every text before a space that follows a visible
+    character, so each distinct stretch between such places is encoded once.
+    Of other characters only those of two bytes from U+00C0 count as visible here;
+    none of them is a kind of space.
+    """
+    raw, rows = flat_bytes(texts)
+    visible = BEFORE_CUT[raw]
+    visible[1:] |= (raw[:-1] >= 0xC3) & (raw[:-1] < 0xE0)
+    cut = np.zeros(len(raw), bool)
+    cut[1:] = (raw[1:] == 32) & visible[:-1]
+    cut[rows[:-1][rows[:-1] < rows[1:]]] = True
+    starts = np.flatnonzero(cut)
+    ends = np.append(starts[1:], len(raw))
+    parts = binary_column(raw, starts, ends).dictionary_encode()
+    codes = parts.indices.to_numpy()
+    apart = np.ones(len(parts.dictionary), bool)
+    apart[codes] = ~visible[ends - 1] | (raw[starts] != 32)
+    flat, start, sizes = _known(tokenizer).look_up(parts.dictionary, apart)
+    counts = sizes[codes]
+    first = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, rows)] + np.arange(len(rows))
+    ids = np.full(first[-1], end, np.int64)
+    own = np.ones(len(ids), bool)
+    own[first[1:] - 1] = False
+    ids[own] = flat[spans_of(start[codes], counts)]
+    return ids, first
+
+
 def write_tokens(documents: DataFrame, folder: str, tokenizer: str, *, key: str = "doc_id", text: str = "text",
                  end: int = END) -> DataFrame:
     """Tokenise texts and write them below ``folder``, which all executors have mounted.
@@ -84,13 +176,11 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, *, key: str
             offsets.write(np.zeros(1, "<u8").tobytes())
             for batch in batches:
                 for piece in slices(batch, "text", SLICE_BYTES):
-                    texts = pc.fill_null(piece.column("text"), "").to_pylist()
-                    found = [e.ids for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
-                    sizes = np.array([len(x) + 1 for x in found], np.uint64)
-                    ids.write(b"".join(np.array([*x, end], kind).tobytes() for x in found))
-                    offsets.write((np.cumsum(sizes) + np.uint64(total)).astype("<u8").tobytes())
+                    found, first = encode(encoder, piece.column("text"), end)
+                    ids.write(found.astype(kind).tobytes())
+                    offsets.write((first[1:] + total).astype("<u8").tobytes())
                     keys.write(pc.fill_null(piece.column("key"), NO_KEY).to_numpy().astype("<i8").tobytes())
-                    total, rows = total + int(sizes.sum()), rows + len(found)
+                    total, rows = total + len(found), rows + piece.num_rows
         for name in ("ids", "offsets", "keys"):
             os.replace(f"{own}.{name}", f"{path}.{name}")
         yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "width": [int(kind[2])], "documents": [rows],
