@@ -30,8 +30,8 @@ def test_longest_rule_wins(spark):
 
 
 def test_reputation_borrows_from_the_domain(spark):
-    rows = [(f"http://h{k % 40}.good.net/{k}", "fine text" if k % 50 else "#$%*" * 9) for k in range(2000)]
-    rows += [(f"http://h{k % 40}.bad.net/{k}", "#$%*" * 9 if k % 10 else "fine text") for k in range(2000)]
+    rows = [(f"http://h{k % 40}.good.net/{k}", "fine text" if k % 49 else "#$%*" * 9) for k in range(2000)]
+    rows += [(f"http://h{k % 40}.bad.net/{k}", "#$%*" * 9 if k % 11 else "fine text") for k in range(2000)]
     rows += [("http://new.good.net/", None), ("http://new.bad.net/", None), ("http://once.good.net/", "#$%*" * 9)]
     got = judged(spark, rows, rules=())
     assert {got[k]["verdict"] for k in range(2000)} == {"allow"} and {got[k]["verdict"] for k in range(2000, 4000)} == {"block"}

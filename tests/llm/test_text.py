@@ -17,7 +17,6 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
-from pyspark.sql import functions as F
 
 from geoweave.llm import decontaminate, hidden_markov, personal_data, pieces, simhash, token_files, toxicity
 
@@ -311,4 +310,3 @@ def test_leak_digest(spark, scratch_dir):
         spark.createDataFrame([(12, text), (5, text)], f"{key} bigint, text string").write.parquet(f"{scratch_dir}/{name}.parquet")
     row = decontaminate.benchmark_leaks(spark, scratch_dir).first()
     assert row["items_sha256"] == hashlib.sha256(b"12,5").hexdigest() and row["n_hit"] == 12 and row["contaminated"]
-    assert F.col("x") is not None
