@@ -34,6 +34,10 @@ TWO53 = "9007199254740992D"
 # Relative error bound of a 2x2 determinant of exact doubles.
 DET_ERR = "3.3306690738754716E-16D"
 
+# The largest primes below 2**31.  Their product exceeds any 3x3 determinant of
+# integers below 2**54, and products of two remainders fit into a BIGINT.
+PRIMES = (2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549)
+
 VTX_DDL = "struct<x:double,y:double,z:double>"
 EDGE_DDL = "struct<ax:double,ay:double,az:double,bx:double,by:double,bz:double>"
 
@@ -314,7 +318,21 @@ def lines_meet_3d(c: str) -> str:
             return (f"{f(u[0])} * ({f(v[1])} * {f(w[2])} - {f(v[2])} * {f(w[1])}) - "
                     f"{f(u[1])} * ({f(v[0])} * {f(w[2])} - {f(v[2])} * {f(w[0])}) + "
                     f"{f(u[2])} * ({f(v[0])} * {f(w[1])} - {f(v[1])} * {f(w[0])})")
-        return f"(CASE WHEN {ex} THEN ({triple(_dec)}) = 0 ELSE ({triple(lambda x: x)}) = 0 END)"
+        det = f"({triple(lambda x: x)})"
+        size = " + ".join(f"abs({u[i]}) * (abs({v[j]} * {w[k]}) + abs({v[k]} * {w[j]}))" for i, j, k in ((0, 1, 2), (1, 0, 2), (2, 0, 1)))
+        return f"(CASE WHEN NOT {ex} THEN {det} = 0 WHEN abs({det}) > 1e-14D * ({size}) THEN false ELSE {zero(u, v, w)} END)"
+
+    def zero(u, v, w):
+        """The determinant is 0, as it is 0 modulo primes whose product exceeds it."""
+        def modulo(p):
+            def r(x):
+                return f"(CAST({x} AS BIGINT) % {p})"
+
+            def minor(i, j):
+                return f"(({r(v[i])} * {r(w[j])} - {r(v[j])} * {r(w[i])}) % {p})"
+            return (f"(({r(u[0])} * {minor(1, 2)}) % {p} - ({r(u[1])} * {minor(0, 2)}) % {p} + "
+                    f"({r(u[2])} * {minor(0, 1)}) % {p}) % {p} = 0")
+        return f"forall(array({', '.join(f'{p}L' for p in PRIMES)}), {lam(modulo)})"
 
     def meet(a, b):
         return (f"({segments_meet(a, b, ex, 'x', 'y')} AND {segments_meet(a, b, ex, 'x', 'z')} AND "

@@ -217,15 +217,15 @@ def with_line_line(df: DataFrame, g1: str = "geom1", g2: str = "geom2") -> DataF
             meets = f"({o}.o1 * {o}.o2 <= 0 AND {o}.o3 * {o}.o4 <= 0)"
             lo_pt = _lohi(a, b, "lo")
             hi_pt = _lohi(a, b, "hi")
-            return (f"CASE WHEN NOT {R.edges_box_overlap(a, b)} THEN NULL "
-                    f"WHEN {collinear} THEN named_struct('s', true, 'p', {lo_pt}, 'q', {hi_pt}) "
+            return (f"CASE WHEN {collinear} THEN named_struct('s', true, 'p', {lo_pt}, 'q', {hi_pt}) "
                     f"WHEN {meets} THEN named_struct('s', false, 'p', {vertex_pt}, 'q', {vertex_pt}) ELSE NULL END")
         A, B = (f"{a}.ax", f"{a}.ay"), (f"{a}.bx", f"{a}.by")
         C, D = (f"{b}.ax", f"{b}.ay"), (f"{b}.bx", f"{b}.by")
         t = (f"(({b}.ax - {a}.ax) * ({b}.by - {b}.ay) - ({b}.ay - {a}.ay) * ({b}.bx - {b}.ax)) / "
-             f"(({a}.bx - {a}.ax) * ({b}.by - {b}.ay) - ({a}.by - {a}.ay) * ({b}.bx - {b}.ax))")
-        return R.let(body, o1=R.orient(*A, *B, *C, ex), o2=R.orient(*A, *B, *D, ex),
-                     o3=R.orient(*C, *D, *A, ex), o4=R.orient(*C, *D, *B, ex), t=t)
+             f"nullif(({a}.bx - {a}.ax) * ({b}.by - {b}.ay) - ({a}.by - {a}.ay) * ({b}.bx - {b}.ax), 0D)")
+        met = R.let(body, o1=R.orient(*A, *B, *C, ex), o2=R.orient(*A, *B, *D, ex),
+                    o3=R.orient(*C, *D, *A, ex), o4=R.orient(*C, *D, *B, ex), t=t)
+        return f"CASE WHEN {R.edges_box_overlap(a, b)} THEN {met} END"
 
     all_e1 = f"concat({e1}, transform({lone1}, {R.lam(_as_tagged)}))"
     all_e2 = f"concat({e2}, transform({lone2}, {R.lam(_as_tagged)}))"
@@ -335,7 +335,10 @@ def with_polygon_overlay(df: DataFrame, g1: str = "geom1", g2: str = "geom2") ->
     df = df.drop("_ctx", "_ea", "_eb", "_pa", "_pb", "_k", "_segs", "_rings")
     # Touching without common area: the meeting points and stretches of the boundaries.
     touching = F.col("geom").isNull() & F.col("nonempty") & F.col(g1).isNotNull() & F.col(g2).isNotNull()
-    return _touch_fill(df, g1, g2, touching)
+    df = _touch_fill(df, g1, g2, touching)
+    apart = F.col("geom").isNull() & F.col(g1).isNotNull() & F.col(g2).isNotNull()
+    nothing = F.expr("named_struct('kind', 'GEOMETRYCOLLECTION', 'has_z', false, 'parts', array())").cast(GEOM_DDL)
+    return df.withColumn("geom", F.when(apart, nothing).otherwise(F.col("geom")))
 
 
 def boundary_of(g: Column) -> Column:
