@@ -67,8 +67,6 @@ def output_dir(spark: SparkSession, name: str) -> str:
         root = checkpoint_dir(spark)
     except ValueError:
         root = spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return f"{root.rstrip('/')}/tables/{name}"
 
 

@@ -11,8 +11,7 @@ removed by key, so records arriving twice count once.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +25,9 @@ FILES_PER_BATCH = 1
 
 def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Table ``name`` under ``base`` read as a stream of its Parquet files."""
-    path = f"{base.rstrip('/')}/{name}.parquet"
     schema = read_table(spark, base, name).schema
-    if os.path.isfile(path):
-        # A table stored as one file: the glob matches just that file.
-        path = f"{base.rstrip('/')}/{name}.parque[t]"
+    # A stream takes a folder or a pattern; this one matches a table stored either way.
+    path = f"{base.rstrip('/')}/{name}.parque[t]"
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
 
 
@@ -46,10 +43,14 @@ def _job_dir(spark: SparkSession, name: str, base: str) -> str:
     return output_dir(spark, f"{name}_{hashlib.sha1(base.encode()).hexdigest()[:10]}")
 
 
-def _read_batches(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    if not os.path.isdir(path) and not path.startswith(("hdfs:", "s3", "gs:", "abfs")):
-        return spark.createDataFrame([], ddl)
-    return spark.read.parquet(path)
+def _read_batches(path: str, empty: DataFrame) -> DataFrame:
+    """What the batches have written; ``empty`` if the stream has had none yet."""
+    try:
+        return empty.sparkSession.read.parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
 
 
 def stream_load_geometry_text(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
@@ -92,9 +93,8 @@ def stream_track_lines(spark: SparkSession, base: str, out: str | None = None) -
         fresh.write.mode("overwrite").parquet(f"{lines_dir}/batch={batch_id}")
 
     run_batches(table_stream(spark, base, "track_points"), handle, f"{root}/checkpoint")
-    stored = _read_batches(spark, lines_dir, "track_id bigint")
-    if "batch" not in stored.columns:
-        return stored
+    nothing = tracks.track_lines(tracks.clean_fixes(read_table(spark, base, "track_points").limit(0)))
+    stored = _read_batches(lines_dir, nothing.withColumn("batch", F.lit(0)))
     # The latest batch that rebuilt a track holds its full line.
     latest = stored.groupBy("track_id").agg(F.max("batch").alias("batch"))
     return stored.join(latest, ["track_id", "batch"]).select("track_id", "n_points", "length", "geom")
@@ -118,5 +118,5 @@ def stream_zone_point_counts(spark: SparkSession, base: str, out: str | None = N
         zones.counts_per_zone(all_hits, zone_table).write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
 
     run_batches(table_stream(spark, base, "track_points"), handle, f"{root}/checkpoint")
-    hits = _read_batches(spark, f"{root}/hits", "track_id bigint, seq bigint, zone_id bigint")
+    hits = _read_batches(f"{root}/hits", spark.createDataFrame([], "track_id bigint, seq bigint, zone_id bigint"))
     return zones.counts_per_zone(hits.select("track_id", "seq", "zone_id").distinct(), zone_table)
