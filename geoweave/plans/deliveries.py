@@ -8,7 +8,6 @@ so a reader never sees a half-written table and a rerun gives the same rows.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,14 +93,10 @@ def label_deliveries(baseline: DataFrame, candidate: DataFrame, key: str = "shap
                     f"{key} bigint, label string")
 
 
-def _tag(base: str) -> str:
-    return hashlib.sha1(base.encode()).hexdigest()[:10]
-
-
 def reconcile_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Label each shape_key by how candidate_shapes differs from baseline_shapes; the table is stored."""
     labels = label_deliveries(read_table(spark, base, "baseline_shapes"), read_table(spark, base, "candidate_shapes"))
-    path = out or output_dir(spark, f"reconcile_labels_{_tag(base)}")
+    path = out or output_dir(spark, "reconcile_labels", base)
     labels.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -155,6 +150,6 @@ def upsert_layer(spark: SparkSession, initial: DataFrame, delivery: DataFrame, p
 
 def upsert_shape_delivery(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Merge candidate_shapes into the stored layer that starts as baseline_shapes."""
-    layer = path or output_dir(spark, f"shape_layer_{_tag(base)}")
+    layer = path or output_dir(spark, "shape_layer", base)
     return upsert_layer(spark, read_table(spark, base, "baseline_shapes"),
                         read_table(spark, base, "candidate_shapes"), layer)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.operators import predicates as P
+from geoweave.session import output_dir
 from geoweave.sources.tables import pairs_of, read_table
 
 
@@ -89,12 +90,10 @@ def hit_counts(spark: SparkSession, base: str) -> DataFrame:
 def workload_sweep_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Pairs and plan-view hits for every (recipe, n_vertices) in one report table.
 
-    When ``out`` is given the report is written there as Parquet (replacing
-    what was there) and the stored table is returned.
+    The report is written to ``out``, replacing an earlier one, and read back.
     """
     pairs = read_table(spark, base, "shape_pairs")
     report = P.hit_counts_by(pairs, ["recipe", "n_vertices"], P.PLAN).select("recipe", "n_vertices", "pairs", "hits")
-    if out is None:
-        return report
+    out = out or output_dir(spark, "sweep_report", base)
     report.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

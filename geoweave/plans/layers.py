@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
+from geoweave.session import output_dir
 from geoweave.sources import generate as GEN
 from geoweave.sources.tables import first_per_key, one_per_key, pairs_of, read_table
 
@@ -64,15 +65,14 @@ def generate_solids(spark: SparkSession, base: str) -> DataFrame:
 def generate_pair_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """All benchmark pair tables: (recipe, id, geom1, geom2) per key and recipe.
 
-    With ``out``, each recipe is written as its own stored table under
-    ``out/<recipe>`` and the union of the stored tables is returned.
+    Each recipe is written as its own stored table under ``out/<recipe>``, and the union of the stored tables is returned.
     """
     keys = _keys(spark, base)
     tables = {r: GEN.pair_table(keys, r, SHAPE_N, SHAPE_R) for r in GEN.RECIPES}
-    if out is not None:
-        for recipe, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{out}/{recipe}")
-        tables = {r: spark.read.parquet(f"{out}/{r}") for r in tables}
+    out = out or output_dir(spark, "pair_tables", base)
+    for recipe, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/{recipe}")
+    tables = {r: spark.read.parquet(f"{out}/{r}") for r in tables}
     result = None
     for df in tables.values():
         result = df if result is None else result.unionByName(df)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
+from geoweave.session import output_dir
 from geoweave.sources.tables import read_table
 
 # Width of the time buckets a track's line is assembled from (microseconds).
@@ -31,11 +32,10 @@ def clean_fixes(df: DataFrame) -> DataFrame:
 def dedupe_track_points(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The feed with one row per fix, values as stored.
 
-    With ``out`` the cleaned table is written there (replacing it) and read back.
+    The cleaned table is written to ``out``, replacing an earlier one, and read back.
     """
     cleaned = clean_fixes(read_table(spark, base, "track_points"))
-    if out is None:
-        return cleaned
+    out = out or output_dir(spark, "track_points_clean", base)
     cleaned.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -56,18 +57,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Default folder for a job's stored output: ``<checkpoint dir>/tables/<name>``.
+def output_dir(spark: SparkSession, name: str, source: str = "") -> str:
+    """Default folder for a job's stored output, the same in every session.
 
-    Jobs that write tables take an explicit path; this is their default, kept
-    in the shared folder the cluster names for checkpoints, else under the
-    session's warehouse folder.
+    It lies in the shared folder that ``spark.checkpoint.dir`` names, else in that
+    of the session's checkpoints or its warehouse.  Outputs of another ``source``
+    (the folder of the input tables) have another folder.
     """
-    try:
-        root = checkpoint_dir(spark)
-    except ValueError:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{root.rstrip('/')}/tables/{name}"
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir() or spark.conf.get(
+        "spark.sql.warehouse.dir")
+    tag = f"_{hashlib.sha1(source.encode()).hexdigest()[:10]}" if source else ""
+    return f"{root.rstrip('/')}/tables/{name}{tag}"
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

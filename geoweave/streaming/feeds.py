@@ -39,8 +39,7 @@ def run_batches(stream: DataFrame, handle, checkpoint: str) -> None:
 
 
 def _job_dir(spark: SparkSession, name: str, base: str) -> str:
-    import hashlib
-    return output_dir(spark, f"{name}_{hashlib.sha1(base.encode()).hexdigest()[:10]}")
+    return output_dir(spark, name, base)
 
 
 def _read_batches(path: str, empty: DataFrame) -> DataFrame:
