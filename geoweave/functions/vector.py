@@ -56,49 +56,6 @@ def points_in_polygon(px: np.ndarray, py: np.ndarray, edges: np.ndarray) -> np.n
     return on | inside
 
 
-def clip_lengths(sx1, sy1, sx2, sy2, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Length of each segment inside or on a polygon, and whether it meets it at all.
-
-    Each segment is cut where it crosses or touches any ring edge; every
-    piece between cuts lies wholly inside, on, or outside the polygon, which
-    its midpoint decides.
-    """
-    m = len(sx1)
-    if m == 0:
-        return np.zeros(0), np.zeros(0, dtype=bool)
-    dx, dy = (sx2 - sx1)[:, None], (sy2 - sy1)[:, None]
-    ex1, ey1, ex2, ey2 = (edges[:, k][None, :] for k in range(4))
-    ex, ey = ex2 - ex1, ey2 - ey1
-    qx, qy = ex1 - sx1[:, None], ey1 - sy1[:, None]
-    denom = dx * ey - dy * ex
-    with np.errstate(divide="ignore", invalid="ignore"):
-        t = (qx * ey - qy * ex) / denom
-        u = (qx * dy - qy * dx) / denom
-        cross_ok = (denom != 0) & (t >= 0) & (t <= 1) & (u >= 0) & (u <= 1)
-        ts = [np.where(cross_ok, t, np.nan)]
-        # Edge end points lying on the segment (collinear overlaps, touching vertices).
-        dd = dx * dx + dy * dy
-        for vx, vy in ((ex1, ey1), (ex2, ey2)):
-            rx, ry = vx - sx1[:, None], vy - sy1[:, None]
-            tv = (rx * dx + ry * dy) / dd
-            on_line = orient_sign(sx1[:, None], sy1[:, None], sx2[:, None], sy2[:, None], vx, vy) == 0
-            ts.append(np.where(on_line & (tv >= 0) & (tv <= 1) & (dd > 0), tv, np.nan))
-    cuts = np.concatenate([np.zeros((m, 1)), *ts, np.ones((m, 1))], axis=1)
-    cuts = np.sort(cuts, axis=1)  # NaN sort last
-    valid = ~np.isnan(cuts)
-    a, b = cuts[:, :-1], cuts[:, 1:]
-    piece_ok = valid[:, 1:] & (b > a)
-    mid = np.where(piece_ok, (a + b) / 2.0, 0.0)
-    mx = sx1[:, None] + mid * dx
-    my = sy1[:, None] + mid * dy
-    inside = points_in_polygon(mx.ravel(), my.ravel(), edges).reshape(mid.shape) & piece_ok
-    seg_len = np.sqrt(dx * dx + dy * dy)[:, 0]
-    length = ((b - a) * inside).sum(axis=1, where=piece_ok) * seg_len
-    ends_in = points_in_polygon(sx1, sy1, edges) | points_in_polygon(sx2, sy2, edges)
-    meets = ends_in | cross_ok.any(axis=1) | inside.any(axis=1)
-    return np.nan_to_num(length), meets
-
-
 def edges_meet(ea: np.ndarray, eb: np.ndarray) -> bool:
     """Any edge of ``ea`` shares a point with any edge of ``eb`` (closed segments)."""
     if len(ea) == 0 or len(eb) == 0:

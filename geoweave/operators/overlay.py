@@ -1,447 +1,141 @@
 """Overlay of pairs in plan view: clip lines, intersect lines, intersect polygons.
 
-Each pair is handled inside its row, in the pair's integer frame:
-
-1. every subject edge is cut where clip edges cross or touch it, and where
-   collinear clip edges begin and end (exact orientation signs decide which
-   case applies; cut parameters are doubles);
-2. each piece between consecutive cuts is classified by its midpoint: on the
-   clip boundary (inside a collinear overlap), strictly inside a clip surface
-   (ray parity per surface part, so holes are outside and TIN triangles
-   union), or outside;
-3. kept pieces give lengths directly, and polygon areas by Green's theorem
-   (shells counter-clockwise, holes clockwise): pieces of A inside B or on
-   B's boundary running the same way, plus pieces of B strictly inside A.
-
-Only stitching kept polygon pieces into rings runs in Python, batched by
-Arrow; everything else is Spark SQL in the executors' JVMs.
+Both geometries of a pair sit on one row, so nothing is shuffled.  Rows reach
+the workers as Arrow batches; there the edges of either geometry are cut where
+they meet the other's (``functions.edges``), and every piece is kept or left
+by where it lies: on the other geometry's edges, inside its surfaces (holes
+are outside, the triangles of a TIN count together), or apart from it.
+
+In every result, a null input gives null, and an empty one an empty geometry
+of its kind and zeros.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.functions import arrow_udf, col
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from geoweave.functions.edges import (Edges, Meetings, Pieces, chains, closed_rings, covered_by, inside, meetings,
+                                      polygons, ring_area, split)
+from geoweave.functions.geometry import GEOM_DDL
+from geoweave.functions.shape_arrays import Shapes, shape_column
+
+
+def _with_results(df: DataFrame, g1: str, g2: str, measures: str, overlay: Callable, **shapes) -> DataFrame:
+    """Add ``measures`` and ``geom``, which ``overlay`` gives for the edges and lines of each pair."""
+    schema = StructType.fromDDL(f"{measures}, geom {GEOM_DDL}")
+    result = to_arrow_type(schema)
+    names = [f.name for f in schema][:-1]
+
+    @arrow_udf(schema)
+    def run(first: pa.Array, second: pa.Array) -> pa.Array:
+        a, b = Shapes(first, **shapes), Shapes(second, **shapes)
+        rows, geoms = [], []
+        for k in range(len(first)):
+            if not (a.known[k] and b.known[k]):
+                rows.append([None] * len(names))
+                geoms.append(None)
+            elif a.empty[k] or b.empty[k]:
+                rows.append([0] * len(names))
+                geoms.append(((a if a.empty[k] else b).kinds[k].as_py(), []))
+            else:
+                *values, geom = overlay(a.edges(k), b.edges(k), a.lines(k))
+                rows.append(values)
+                geoms.append(geom)
+        columns = [pa.array([None if r[i] is None else result.field(i).type.to_pandas_dtype()(r[i]) for r in rows],
+                            result.field(i).type) for i in range(len(names))]
+        return pa.StructArray.from_arrays([*columns, shape_column(geoms, result.field("geom").type)], fields=list(result))
+
+    df = df.withColumn("_overlay", run(col(g1), col(g2)))
+    return df.withColumns({f.name: col("_overlay")[f.name] for f in schema}).drop("_overlay")
 
-from geoweave.functions import robust as R
-from geoweave.functions.geometry import GEOM_DDL, GEOM_TYPE
-
-TAGGED_DDL = "struct<pi:int,ri:int,ei:int,f:int,ax:double,ay:double,bx:double,by:double>"
 
+# ---------------------------------------------------------------- line clipping
 
-# ---------------------------------------------------------------- edges with tags
 
+def clip_line(line: Edges, surface: Edges, lines: np.ndarray):
+    """(pieces, length, nonempty, geometry) of the part of a line in or on surfaces."""
+    m = meetings(line, surface)
+    cut = split(line, m.i, m)
+    kept = cut.on | covered_by(cut, surface)
+    p, q = cut.p[kept], cut.q[kept]
+    runs = chains(p, q, lines[cut.edge[kept]])
+    nonempty = bool(len(m.i) or len(p) or inside(line.p, surface).any())
+    return len(runs), np.abs(q - p).sum(), nonempty, ("MULTILINESTRING", [(1, [r]) for r in runs])
 
-def tagged_edges(g: str, dims: str = "1, 2") -> str:
-    """Edges of the parts whose dim is in ``dims``, tagged with part, ring and
-    edge index and the ring's orientation factor (+1 when the ring already
-    runs shell counter-clockwise / hole clockwise)."""
-    def ring_edges(p_i: str, r: str, r_i: str) -> str:
-        def body(c):
-            e = R.lam2(lambda a, i: (
-                f"named_struct('pi', {p_i}, 'ri', {r_i}, 'ei', {i}, 'f', {c}.f, 'ax', {a}.x, 'ay', {a}.y, "
-                f"'bx', {c}.r[{i} + 1].x, 'by', {c}.r[{i} + 1].y)"))
-            return f"transform(slice({c}.r, 1, greatest(size({c}.r) - 1, 0)), {e})"
-        area2 = (f"aggregate(transform(slice({r}, 1, greatest(size({r}) - 1, 0)), "
-                 + R.lam2(lambda a, i: f"({a}.x - {r}[0].x) * ({r}[{i} + 1].y - {r}[0].y) - "
-                                       f"({r}[{i} + 1].x - {r}[0].x) * ({a}.y - {r}[0].y)")
-                 + f"), 0D, {R.lam2(lambda s, t: f'{s} + {t}')})")
-        sgn = f"(CASE WHEN {area2} < 0 THEN -1 ELSE 1 END)"
-        factor = f"(CASE WHEN {r_i} = 0 THEN {sgn} ELSE -{sgn} END)"
-        return R.let(body, r=r, f=factor)
 
-    per_part = R.lam2(lambda p, pi: (
-        f"CASE WHEN {p}.dim IN ({dims}) THEN flatten(transform({p}.rings, "
-        + R.lam2(lambda r, ri: ring_edges(pi, r, ri)) + f")) ELSE cast(array() as array<{TAGGED_DDL}>) END"))
-    return f"coalesce(flatten(transform(({g}).parts, {per_part})), cast(array() as array<{TAGGED_DDL}>))"
+def with_line_clip(df: DataFrame, line: str, surface: str) -> DataFrame:
+    """Clip ``line`` to the surfaces of ``surface``; adds pieces, length, nonempty and geom.
 
+    ``length`` is the length inside or on the surfaces, ``pieces`` counts the
+    connected stretches, ``nonempty`` is true for a mere touch as well.
+    """
+    return _with_results(df, line, surface, "pieces int, length double, nonempty boolean", clip_line)
 
-def _proj(a: str, px: str, py: str) -> str:
-    dx, dy = f"({a}.bx - {a}.ax)", f"({a}.by - {a}.ay)"
-    return f"((({px} - {a}.ax) * {dx} + ({py} - {a}.ay) * {dy}) / ({dx} * {dx} + {dy} * {dy}))"
 
+# ---------------------------------------------------------------- line-line
 
-def _cut(a: str, b: str, exact: str) -> str:
-    """How clip edge b meets subject edge a: struct(kind, t, lo, hi, dd).
 
-    kind 0: apart; 1: one point at parameter t along a; 2: collinear overlap
-    over [lo, hi] of a, with dd the sign of the two directions' dot product
-    (after orientation factors).
-    """
-    def body(o):
-        t_point = (f"CASE WHEN {o}.o1 = 0 THEN {_proj(a, b + '.ax', b + '.ay')} "
-                   f"WHEN {o}.o2 = 0 THEN {_proj(a, b + '.bx', b + '.by')} "
-                   f"WHEN {o}.o3 = 0 THEN 0D WHEN {o}.o4 = 0 THEN 1D "
-                   f"ELSE (({b}.ax - {a}.ax) * ({b}.by - {b}.ay) - ({b}.ay - {a}.ay) * ({b}.bx - {b}.ax)) / "
-                   f"(({a}.bx - {a}.ax) * ({b}.by - {b}.ay) - ({a}.by - {a}.ay) * ({b}.bx - {b}.ax)) END")
-        p1, p2 = _proj(a, b + ".ax", b + ".ay"), _proj(a, b + ".bx", b + ".by")
-        lo = f"greatest(0D, least({p1}, {p2}))"
-        hi = f"least(1D, greatest({p1}, {p2}))"
-        dd = (f"(CASE WHEN (({a}.bx - {a}.ax) * ({b}.bx - {b}.ax) + ({a}.by - {a}.ay) * ({b}.by - {b}.ay)) "
-              f"* {a}.f * {b}.f > 0 THEN 1 ELSE -1 END)")
-        collinear = f"({o}.o1 = 0 AND {o}.o2 = 0 AND {o}.o3 = 0 AND {o}.o4 = 0)"
-        meets = f"({o}.o1 * {o}.o2 <= 0 AND {o}.o3 * {o}.o4 <= 0)"
-        return (f"CASE WHEN NOT {R.edges_box_overlap(a, b)} THEN named_struct('kind', 0, 't', 0D, 'lo', 0D, 'hi', 0D, 'dd', 0) "
-                f"WHEN {collinear} THEN named_struct('kind', 2, 't', {lo}, 'lo', {lo}, 'hi', {hi}, 'dd', {dd}) "
-                f"WHEN {meets} THEN named_struct('kind', 1, 't', least(1D, greatest(0D, {t_point})), 'lo', 0D, 'hi', 0D, 'dd', 0) "
-                f"ELSE named_struct('kind', 0, 't', 0D, 'lo', 0D, 'hi', 0D, 'dd', 0) END")
-    A, B = (f"{a}.ax", f"{a}.ay"), (f"{a}.bx", f"{a}.by")
-    C, D = (f"{b}.ax", f"{b}.ay"), (f"{b}.bx", f"{b}.by")
-    return R.let(body, o1=R.orient(*A, *B, *C, exact), o2=R.orient(*A, *B, *D, exact),
-                 o3=R.orient(*C, *D, *A, exact), o4=R.orient(*C, *D, *B, exact))
-
-
-def _inside_any(surfaces: str, px: str, py: str) -> str:
-    """Strictly inside some surface part (ray parity in doubles)."""
-    return f"exists({surfaces}, {R.lam(lambda s: R.inside_rings(s, px, py, 'false'))})"
-
-
-def pieces(subject: str, clip: str, surfaces: str, exact: str) -> str:
-    """Pieces of every subject edge, in order: struct of the edge tags, t0, t1,
-    ``on`` (lies on the clip boundary), ``same`` (on it running the same way)
-    and ``inside`` (strictly inside a clip surface)."""
-    def per_edge(a: str) -> str:
-        def body(c):
-            def piece(d):
-                tm = f"(({d}.t0 + {d}.t1) / 2)"
-                mx = f"({a}.ax + {tm} * ({a}.bx - {a}.ax))"
-                my = f"({a}.ay + {tm} * ({a}.by - {a}.ay))"
-                on = f"exists({d}.ov, {R.lam(lambda o: f'{o}.lo <= {tm} AND {tm} <= {o}.hi')})"
-                same = f"exists({d}.ov, {R.lam(lambda o: f'{o}.lo <= {tm} AND {tm} <= {o}.hi AND {o}.dd > 0')})"
-                return (f"named_struct('pi', {a}.pi, 'ri', {a}.ri, 'ei', {a}.ei, 'f', {a}.f, "
-                        f"'ax', {a}.ax, 'ay', {a}.ay, 'bx', {a}.bx, 'by', {a}.by, 't0', {d}.t0, 't1', {d}.t1, "
-                        f"'on', {on}, 'same', {same}, 'inside', {_inside_any(surfaces, mx, my)})")
-
-            seq = R.lam(lambda i: R.let(piece, t0=f"{c}.ts[{i} - 1]", t1=f"{c}.ts[{i}]", ov=f"{c}.ov"))
-            return f"transform(sequence(1, size({c}.ts) - 1), {seq})"
-
-        def with_ts(c):
-            ov = f"filter({c}.cuts, {R.lam(lambda x: f'{x}.kind = 2 AND {x}.hi > {x}.lo')})"
-            pts = f"transform(filter({c}.cuts, {R.lam(lambda x: f'{x}.kind > 0')}), {R.lam(lambda x: f'{x}.t')})"
-            his = f"transform({ov}, {R.lam(lambda x: f'{x}.hi')})"
-            ts = f"array_sort(array_distinct(concat(array(0D, 1D), {pts}, {his})))"
-            return R.let(body, cuts=f"{c}.cuts", ov=ov, ts=ts)
-
-        near = f"filter({clip}, {R.lam(lambda b: R.edges_box_overlap(a, b))})"
-        cuts = f"transform({near}, {R.lam(lambda b: _cut(a, b, exact))})"
-        degenerate = f"({a}.ax = {a}.bx AND {a}.ay = {a}.by)"
-        return f"CASE WHEN {degenerate} THEN array() ELSE {R.let(with_ts, cuts=cuts)} END"
-
-    return f"flatten(transform({subject}, {R.lam(per_edge)}))"
-
-
-def _pt(p: str, t: str, fr: str) -> str:
-    """Original coordinates of the point at parameter t of a frame piece."""
-    x = (f"(CASE WHEN {t} = 0D THEN {p}.ax WHEN {t} = 1D THEN {p}.bx "
-         f"ELSE {p}.ax + {t} * ({p}.bx - {p}.ax) END)")
-    y = (f"(CASE WHEN {t} = 0D THEN {p}.ay WHEN {t} = 1D THEN {p}.by "
-         f"ELSE {p}.ay + {t} * ({p}.by - {p}.ay) END)")
-    return f"named_struct('x', {x} / {fr}.s + {fr}.ax + 0D, 'y', {y} / {fr}.s + {fr}.ay + 0D, 'z', CAST(NULL AS DOUBLE))"
-
-
-def _piece_len(p: str) -> str:
-    return f"(({p}.t1 - {p}.t0) * sqrt(pow({p}.bx - {p}.ax, 2) + pow({p}.by - {p}.ay, 2)))"
+def common_line(m: Meetings, first: Pieces, second: Pieces, lines: np.ndarray):
+    """(points, shared length, geometry) of what two lines, cut at their meetings, have in common."""
+    p, q = first.p[first.on], first.q[first.on]
+    shared = np.concatenate([p, q, second.p[second.on], second.q[second.on]])
+    points = np.unique(m.lo[m.lo == m.hi])
+    points = points[~np.isin(points, shared)]
+    runs = chains(p, q, lines[first.edge[first.on]])
+    parts = [(0, [points[k:k + 1]]) for k in range(len(points))] + [(1, [r]) for r in runs]
+    if len(points) and not runs:
+        kind = "POINT" if len(points) == 1 else "MULTIPOINT"
+    elif runs and not len(points):
+        kind = "LINESTRING" if len(runs) == 1 else "MULTILINESTRING"
+    else:
+        kind = "GEOMETRYCOLLECTION"
+    return len(points), np.abs(q - p).sum(), (kind, parts)
 
 
-# ---------------------------------------------------------------- line clipping
+def intersect_lines(a: Edges, b: Edges, lines: np.ndarray):
+    m = meetings(a, b)
+    return common_line(m, split(a, m.i, m), split(b, m.j, m), lines)
 
 
-def with_line_clip(df: DataFrame, line: str, surface: str) -> DataFrame:
-    """Clip line ``line`` to the surfaces of ``surface``; adds pieces, length, geom.
+def with_line_line(df: DataFrame, g1: str = "geom1", g2: str = "geom2") -> DataFrame:
+    """Intersection of two lines; adds points, shared_length and geom.
 
-    ``length`` is the length inside or on the surfaces; ``pieces`` counts
-    maximal connected stretches; ``geom`` is a MULTILINESTRING of them.
-    Null when either input is null; an empty input gives an empty result of
-    its kind.
+    ``points`` counts the distinct meeting points off shared stretches,
+    ``shared_length`` is the length of the first line that lies on the second.
     """
-    df = df.withColumn("_ctx", R.col(R.pair_context(line, surface)))
-    c = "_ctx"
-    subject = tagged_edges(f"{c}.f1", "1")
-    clip = tagged_edges(f"{c}.f2", "2")
-    df = df.withColumn("_pc", R.col(pieces(subject, clip, f"{c}.s2", f"{c}.exact")))
-    flag = R.lam(lambda p: f"named_struct('p', {p}, 'k', ({p}.on OR {p}.inside) AND {p}.t1 > {p}.t0)")
-    df = df.withColumn("_kp", R.col(f"transform(_pc, {flag})"))
-    starts = R.lam(lambda i: (f"_kp[{i}].k AND ({i} = 0 OR NOT _kp[{i} - 1].k OR _kp[{i} - 1].p.pi <> _kp[{i}].p.pi "
-                              f"OR _kp[{i} - 1].p.ri <> _kp[{i}].p.ri)"))
-    runs = f"size(filter(sequence(0, size(_kp) - 1), {starts}))"
-    length = f"aggregate(filter(_kp, {R.lam(lambda k: f'{k}.k')}), 0D, {R.lam2(lambda s, k: f'{s} + {_piece_len(k + '.p')}')}) / {c}.s"
-    fr = f"{c}.fr"
-
-    def grow(acc: str, i: str) -> str:
-        p = f"_kp[{i}].p"
-        a, b = _pt(p, f"{p}.t0", fr), _pt(p, f"{p}.t1", fr)
-        start = (f"({i} = 0 OR NOT _kp[{i} - 1].k OR _kp[{i} - 1].p.pi <> {p}.pi OR _kp[{i} - 1].p.ri <> {p}.ri)")
-        return (f"CASE WHEN NOT _kp[{i}].k THEN {acc} WHEN {start} THEN concat({acc}, array(array({a}, {b}))) "
-                f"ELSE concat(slice({acc}, 1, size({acc}) - 1), array(concat(element_at({acc}, -1), array({b})))) END")
-
-    lines = (f"aggregate(sequence(0, size(_kp) - 1), cast(array() as array<array<struct<x:double,y:double,z:double>>>), "
-             f"{R.lam2(grow)})")
-    geom = (f"named_struct('kind', 'MULTILINESTRING', 'has_z', false, 'parts', transform({lines}, "
-            f"{R.lam(lambda r: f'named_struct({chr(39)}dim{chr(39)}, cast(1 as tinyint), {chr(39)}rings{chr(39)}, array({r}))')}))")
-    null_case = f"({line}) IS NULL OR ({surface}) IS NULL"
-    empty_line = f"size(({line}).parts) = 0"
-    empty_surf = f"size(({surface}).parts) = 0"
-    empty_geom = (f"CASE WHEN {empty_line} THEN named_struct('kind', ({line}).kind, 'has_z', false, 'parts', ({line}).parts) "
-                  f"ELSE named_struct('kind', ({surface}).kind, 'has_z', false, 'parts', ({surface}).parts) END")
-    df = (df.withColumn("pieces", R.col(f"CASE WHEN {null_case} THEN NULL WHEN {empty_line} OR {empty_surf} THEN 0 ELSE {runs} END"))
-            .withColumn("length", R.col(f"CASE WHEN {null_case} THEN NULL WHEN {empty_line} OR {empty_surf} THEN 0D ELSE {length} END"))
-            .withColumn("geom", R.col(f"CASE WHEN {null_case} THEN NULL WHEN {empty_line} OR {empty_surf} THEN {empty_geom} "
-                                      f"ELSE {geom} END").cast(GEOM_DDL)))
-    return df.drop("_ctx", "_pc", "_kp")
-
-
-# ---------------------------------------------------------------- line-line
+    return _with_results(df, g1, g2, "points int, shared_length double", intersect_lines)
 
 
-def with_line_line(df: DataFrame, g1: str = "geom1", g2: str = "geom2") -> DataFrame:
-    """Intersection of two lines: distinct meeting points off shared stretches,
-    the length of shared stretches, and the intersection geometry."""
-    df = df.withColumn("_ctx", R.col(R.pair_context(g1, g2)))
-    c = "_ctx"
-    ex = f"{c}.exact"
-    e1, e2 = tagged_edges(f"{c}.f1", "0, 1, 2"), tagged_edges(f"{c}.f2", "0, 1, 2")
-    # Lone points (one-vertex parts) take part as zero-length edges.
-    lone1 = f"filter({R.geom_edges(c + '.f1')}, {R.lam(lambda e: f'{e}.ax = {e}.bx AND {e}.ay = {e}.by')})"
-    lone2 = f"filter({R.geom_edges(c + '.f2')}, {R.lam(lambda e: f'{e}.ax = {e}.bx AND {e}.ay = {e}.by')})"
-
-    def meeting(a: str, b: str) -> str:
-        def body(o):
-            vertex_pt = (f"CASE WHEN {o}.o1 = 0 THEN named_struct('x', {b}.ax, 'y', {b}.ay, 'v', true) "
-                         f"WHEN {o}.o2 = 0 THEN named_struct('x', {b}.bx, 'y', {b}.by, 'v', true) "
-                         f"WHEN {o}.o3 = 0 THEN named_struct('x', {a}.ax, 'y', {a}.ay, 'v', true) "
-                         f"WHEN {o}.o4 = 0 THEN named_struct('x', {a}.bx, 'y', {a}.by, 'v', true) "
-                         f"ELSE named_struct('x', {a}.ax + {o}.t * ({a}.bx - {a}.ax), "
-                         f"'y', {a}.ay + {o}.t * ({a}.by - {a}.ay), 'v', false) END")
-            collinear = f"({o}.o1 = 0 AND {o}.o2 = 0 AND {o}.o3 = 0 AND {o}.o4 = 0)"
-            meets = f"({o}.o1 * {o}.o2 <= 0 AND {o}.o3 * {o}.o4 <= 0)"
-            lo_pt = _lohi(a, b, "lo")
-            hi_pt = _lohi(a, b, "hi")
-            return (f"CASE WHEN {collinear} THEN named_struct('s', true, 'p', {lo_pt}, 'q', {hi_pt}) "
-                    f"WHEN {meets} THEN named_struct('s', false, 'p', {vertex_pt}, 'q', {vertex_pt}) ELSE NULL END")
-        A, B = (f"{a}.ax", f"{a}.ay"), (f"{a}.bx", f"{a}.by")
-        C, D = (f"{b}.ax", f"{b}.ay"), (f"{b}.bx", f"{b}.by")
-        t = (f"(({b}.ax - {a}.ax) * ({b}.by - {b}.ay) - ({b}.ay - {a}.ay) * ({b}.bx - {b}.ax)) / "
-             f"nullif(({a}.bx - {a}.ax) * ({b}.by - {b}.ay) - ({a}.by - {a}.ay) * ({b}.bx - {b}.ax), 0D)")
-        met = R.let(body, o1=R.orient(*A, *B, *C, ex), o2=R.orient(*A, *B, *D, ex),
-                    o3=R.orient(*C, *D, *A, ex), o4=R.orient(*C, *D, *B, ex), t=t)
-        return f"CASE WHEN {R.edges_box_overlap(a, b)} THEN {met} END"
-
-    all_e1 = f"concat({e1}, transform({lone1}, {R.lam(_as_tagged)}))"
-    all_e2 = f"concat({e2}, transform({lone2}, {R.lam(_as_tagged)}))"
-    hits = (f"filter(flatten(transform({all_e1}, " + R.lam(lambda a: f"transform({all_e2}, {R.lam(lambda b: meeting(a, b))})")
-            + f")), {R.lam(lambda m: f'{m} IS NOT NULL')})")
-    df = df.withColumn("_m", R.col(hits))
-    # Overlaps that reduce to one point count as points.
-    stretches = f"filter(_m, {R.lam(lambda m: f'{m}.s AND ({m}.p.x <> {m}.q.x OR {m}.p.y <> {m}.q.y)')})"
-    points = f"filter(_m, {R.lam(lambda m: f'NOT {m}.s OR ({m}.p.x = {m}.q.x AND {m}.p.y = {m}.q.y)')})"
-    df = df.withColumn("_st", R.col(stretches)).withColumn("_pt", R.col(f"transform({points}, {R.lam(lambda m: f'{m}.p')})"))
-
-    def on_stretch(p: str) -> str:
-        return (f"{p}.v AND exists(_st, " + R.lam(lambda s: (
-            f"least({s}.p.x, {s}.q.x) <= {p}.x AND {p}.x <= greatest({s}.p.x, {s}.q.x) AND "
-            f"least({s}.p.y, {s}.q.y) <= {p}.y AND {p}.y <= greatest({s}.p.y, {s}.q.y) AND "
-            + R.orient(f"{s}.p.x", f"{s}.p.y", f"{s}.q.x", f"{s}.q.y", f"{p}.x", f"{p}.y", ex) + " = 0")) + ")")
-
-    free = (f"array_distinct(transform(filter(_pt, {R.lam(lambda p: f'NOT ({on_stretch(p)})')}), "
-            f"{R.lam(lambda p: f'named_struct({chr(39)}x{chr(39)}, {p}.x, {chr(39)}y{chr(39)}, {p}.y)')}))")
-    df = df.withColumn("_free", R.col(free))
-    fr = f"{c}.fr"
-
-    def orig(x: str, y: str) -> str:
-        return f"named_struct('x', {x} / {fr}.s + {fr}.ax + 0D, 'y', {y} / {fr}.s + {fr}.ay + 0D, 'z', CAST(NULL AS DOUBLE))"
-
-    shared = (f"aggregate(_st, 0D, {R.lam2(lambda s, m: f'{s} + sqrt(pow({m}.q.x - {m}.p.x, 2) + pow({m}.q.y - {m}.p.y, 2))')})"
-              f" / {c}.s")
-    point_parts = (f"transform(_free, {R.lam(lambda p: f'named_struct({chr(39)}dim{chr(39)}, cast(0 as tinyint), {chr(39)}rings{chr(39)}, array(array({orig(p + '.x', p + '.y')})))')})")
-    line_parts = (f"transform(_st, {R.lam(lambda m: f'named_struct({chr(39)}dim{chr(39)}, cast(1 as tinyint), {chr(39)}rings{chr(39)}, array(array({orig(m + '.p.x', m + '.p.y')}, {orig(m + '.q.x', m + '.q.y')})))')})")
-    kind = (f"CASE WHEN size(_st) = 0 AND size(_free) = 0 THEN 'GEOMETRYCOLLECTION' "
-            f"WHEN size(_st) = 0 THEN CASE WHEN size(_free) = 1 THEN 'POINT' ELSE 'MULTIPOINT' END "
-            f"WHEN size(_free) = 0 THEN CASE WHEN size(_st) = 1 THEN 'LINESTRING' ELSE 'MULTILINESTRING' END "
-            f"ELSE 'GEOMETRYCOLLECTION' END")
-    geom = f"named_struct('kind', {kind}, 'has_z', false, 'parts', concat({point_parts}, {line_parts}))"
-    null_case = f"({g1}) IS NULL OR ({g2}) IS NULL"
-    empty = f"size(({g1}).parts) = 0 OR size(({g2}).parts) = 0"
-    empty_geom = (f"CASE WHEN size(({g1}).parts) = 0 THEN named_struct('kind', ({g1}).kind, 'has_z', false, 'parts', ({g1}).parts) "
-                  f"ELSE named_struct('kind', ({g2}).kind, 'has_z', false, 'parts', ({g2}).parts) END")
-    df = (df.withColumn("points", R.col(f"CASE WHEN {null_case} THEN NULL WHEN {empty} THEN 0 ELSE size(_free) END"))
-            .withColumn("shared_length", R.col(f"CASE WHEN {null_case} THEN NULL WHEN {empty} THEN 0D ELSE {shared} END"))
-            .withColumn("geom", R.col(f"CASE WHEN {null_case} THEN NULL WHEN {empty} THEN {empty_geom} ELSE {geom} END")
-                        .cast(GEOM_DDL)))
-    return df.drop("_ctx", "_m", "_st", "_pt", "_free")
-
-
-def _as_tagged(e: str) -> str:
-    return (f"named_struct('pi', -1, 'ri', 0, 'ei', 0, 'f', 1, 'ax', {e}.ax, 'ay', {e}.ay, "
-            f"'bx', {e}.bx, 'by', {e}.by)")
-
-
-def _lohi(a: str, b: str, which: str) -> str:
-    """End of the collinear overlap of a and b: the lower or higher point along a."""
-    p1, p2 = _proj(a, b + ".ax", b + ".ay"), _proj(a, b + ".bx", b + ".by")
-    cands = [(f"0D", f"{a}.ax", f"{a}.ay"), ("1D", f"{a}.bx", f"{a}.by"),
-             (p1, f"{b}.ax", f"{b}.ay"), (p2, f"{b}.bx", f"{b}.by")]
-    # Overlap ends are the middle two of the four end points ordered along a.
-    arr = "array(" + ", ".join(f"named_struct('t', {t}, 'x', {x}, 'y', {y}, 'v', true)" for t, x, y in cands) + ")"
-    idx = 1 if which == "lo" else 2
-    srt = f"array_sort({arr})"
-    return f"named_struct('x', {srt}[{idx}].x, 'y', {srt}[{idx}].y, 'v', true)"
+# ---------------------------------------------------------------- polygon-polygon
 
 
-# ---------------------------------------------------------------- polygon-polygon
+def intersect_surfaces(a: Edges, b: Edges, lines: np.ndarray):
+    """(nonempty, area, geometry) of the common region of two surfaces."""
+    m = meetings(a, b)
+    cut_a, cut_b = split(a, m.i, m), split(b, m.j, m)
+    in_b, in_a = covered_by(cut_a, b), covered_by(cut_b, a)
+    keep_a = in_b | cut_a.same_way
+    rings = closed_rings(np.concatenate([cut_a.p[keep_a], cut_b.p[in_a]]), np.concatenate([cut_a.q[keep_a], cut_b.q[in_a]]))
+    area = sum(map(ring_area, rings))
+    nonempty = bool(len(m.i) or in_b.any() or in_a.any())
+    if area > 0:
+        found = polygons(rings)
+        return nonempty, area, ("POLYGON" if len(found) == 1 else "MULTIPOLYGON", [(2, rings) for rings in found])
+    return nonempty, 0.0, common_line(m, cut_a, cut_b, lines)[-1]
 
 
 def with_polygon_overlay(df: DataFrame, g1: str = "geom1", g2: str = "geom2") -> DataFrame:
-    """Common region of two (possibly holed, multi-part) surfaces.
+    """Common region of two surfaces, holes left out; adds nonempty, area and geom.
 
-    Adds ``area`` (area both cover), ``nonempty`` (they share any point) and
-    ``geom`` (the intersection: polygons when the area is positive, else the
-    touching points and stretches of their boundaries).
-    """
-    df = df.withColumn("_ctx", R.col(R.pair_context(g1, g2)))
-    c = "_ctx"
-    ex = f"{c}.exact"
-    ea, eb = tagged_edges(f"{c}.f1", "2"), tagged_edges(f"{c}.f2", "2")
-    df = df.withColumn("_ea", R.col(ea)).withColumn("_eb", R.col(eb))
-    df = df.withColumn("_pa", R.col(pieces("_ea", "_eb", f"{c}.s2", ex)))
-    df = df.withColumn("_pb", R.col(pieces("_eb", "_ea", f"{c}.s1", ex)))
-    keep_a = R.lam(lambda p: f"{p}.t1 > {p}.t0 AND (({p}.inside AND NOT {p}.on) OR {p}.same)")
-    keep_b = R.lam(lambda p: f"{p}.t1 > {p}.t0 AND {p}.inside AND NOT {p}.on")
-    df = df.withColumn("_k", R.col(f"concat(filter(_pa, {keep_a}), filter(_pb, {keep_b}))"))
-
-    def green(s: str, p: str) -> str:
-        x0 = f"({p}.ax + {p}.t0 * ({p}.bx - {p}.ax))"
-        y0 = f"({p}.ay + {p}.t0 * ({p}.by - {p}.ay))"
-        x1 = f"({p}.ax + {p}.t1 * ({p}.bx - {p}.ax))"
-        y1 = f"({p}.ay + {p}.t1 * ({p}.by - {p}.ay))"
-        return f"{s} + {p}.f * ({x0} * {y1} - {x1} * {y0})"
-
-    area = f"greatest(0D, aggregate(_k, 0D, {R.lam2(green)}) / 2 / ({c}.s * {c}.s))"
-    fr = f"{c}.fr"
-    segs = (f"transform(_k, " + R.lam(lambda p: (
-        f"CASE WHEN {p}.f > 0 THEN named_struct('a', {_pt(p, p + '.t0', fr)}, 'b', {_pt(p, p + '.t1', fr)}) "
-        f"ELSE named_struct('a', {_pt(p, p + '.t1', fr)}, 'b', {_pt(p, p + '.t0', fr)}) END")) + ")")
-    null_case = f"({g1}) IS NULL OR ({g2}) IS NULL"
-    empty = f"size(({g1}).parts) = 0 OR size(({g2}).parts) = 0"
-    df = (df.withColumn("nonempty", R.col(R.null_empty_guard(g1, g2, R.intersects_ctx(c))))
-            .withColumn("area", R.col(f"CASE WHEN {null_case} THEN NULL WHEN {empty} THEN 0D ELSE {area} END"))
-            .withColumn("_segs", R.col(f"CASE WHEN {null_case} OR {empty} THEN NULL ELSE {segs} END")))
-    df = df.withColumn("_rings", stitch_rings(F.col("_segs")))
-    empty_geom = (f"CASE WHEN size(({g1}).parts) = 0 THEN named_struct('kind', ({g1}).kind, 'has_z', false, 'parts', ({g1}).parts) "
-                  f"ELSE named_struct('kind', ({g2}).kind, 'has_z', false, 'parts', ({g2}).parts) END")
-    df = df.withColumn("geom", R.col(
-        f"CASE WHEN {null_case} THEN NULL WHEN {empty} THEN {empty_geom} "
-        f"WHEN area > 0 THEN _rings ELSE NULL END").cast(GEOM_DDL))
-    df = df.drop("_ctx", "_ea", "_eb", "_pa", "_pb", "_k", "_segs", "_rings")
-    # Touching without common area: the meeting points and stretches of the boundaries.
-    touching = F.col("geom").isNull() & F.col("nonempty") & F.col(g1).isNotNull() & F.col(g2).isNotNull()
-    df = _touch_fill(df, g1, g2, touching)
-    apart = F.col("geom").isNull() & F.col(g1).isNotNull() & F.col(g2).isNotNull()
-    nothing = F.expr("named_struct('kind', 'GEOMETRYCOLLECTION', 'has_z', false, 'parts', array())").cast(GEOM_DDL)
-    return df.withColumn("geom", F.when(apart, nothing).otherwise(F.col("geom")))
-
-
-def boundary_of(g: Column) -> Column:
-    """Rings of the surface parts as a multi-line."""
-    parts = F.flatten(F.transform(F.filter(g["parts"], lambda p: p["dim"] == 2),
-                                  lambda p: F.transform(p["rings"], lambda r: F.struct(
-                                      F.lit(1).cast("tinyint").alias("dim"), F.array(r).alias("rings")))))
-    return F.struct(F.lit("MULTILINESTRING").alias("kind"), F.lit(False).alias("has_z"), parts.alias("parts"))
-
-
-def _touch_fill(df: DataFrame, g1: str, g2: str, touching: Column) -> DataFrame:
-    df = df.withColumn("_touch", touching)
-    df = df.withColumn("_b1", F.when(F.col("_touch"), boundary_of(F.col(g1))).cast(GEOM_DDL))
-    df = df.withColumn("_b2", F.when(F.col("_touch"), boundary_of(F.col(g2))).cast(GEOM_DDL))
-    df = df.withColumnRenamed("geom", "_g0")
-    df = with_line_line(df, "_b1", "_b2")
-    df = df.withColumn("geom", F.when(F.col("_touch"), F.col("geom")).otherwise(F.col("_g0")))
-    return df.drop("_touch", "_b1", "_b2", "_g0", "points", "shared_length")
-
-
-# ---------------------------------------------------------------- ring stitching
-
-
-SEG_FIELDS = ("a", "b")
-
-
-def _stitch_one(segs) -> dict | None:
-    """Chain directed segments into closed rings; shells take their holes.
-
-    Segment ends meet where their coordinates agree to 1e-9 relative; rings
-    running counter-clockwise are shells, clockwise ones holes, and each hole
-    goes to the smallest shell holding its first vertex.
+    ``nonempty`` is true if they share any point.  ``geom`` holds polygons if
+    the common area is positive, else the points and stretches where the
+    boundaries touch, and nothing for surfaces apart.
     """
-    if segs is None:
-        return None
-    scale = 1.0
-    for s in segs:
-        for end in (s["a"], s["b"]):
-            scale = max(scale, abs(end["x"]), abs(end["y"]))
-    tol = scale * 1e-9
-
-    def key(p):
-        return (round(p["x"] / tol), round(p["y"] / tol))
-
-    out: dict = {}
-    for i, s in enumerate(segs):
-        out.setdefault(key(s["a"]), []).append(i)
-    used = [False] * len(segs)
-    rings = []
-    for i in range(len(segs)):
-        if used[i]:
-            continue
-        ring = [segs[i]["a"]]
-        j = i
-        while not used[j]:
-            used[j] = True
-            ring.append(segs[j]["b"])
-            nxt = [k for k in out.get(key(segs[j]["b"]), []) if not used[k]]
-            if not nxt:
-                break
-            j = nxt[0]
-        if len(ring) >= 4:
-            ring[-1] = ring[0]
-            rings.append(ring)
-
-    def area2(r):
-        return sum(r[k]["x"] * r[k + 1]["y"] - r[k + 1]["x"] * r[k]["y"] for k in range(len(r) - 1))
-
-    def contains(r, p):
-        inside = False
-        for k in range(len(r) - 1):
-            a, b = r[k], r[k + 1]
-            if (a["y"] > p["y"]) != (b["y"] > p["y"]):
-                x = a["x"] + (p["y"] - a["y"]) * (b["x"] - a["x"]) / (b["y"] - a["y"])
-                if x > p["x"]:
-                    inside = not inside
-        return inside
-
-    shells = [r for r in rings if area2(r) > 0]
-    holes = [r for r in rings if area2(r) < 0]
-    polys = [[s] for s in shells]
-    for h in holes:
-        best = None
-        for idx, s in enumerate(shells):
-            if contains(s, h[0]) and (best is None or area2(s) < area2(shells[best])):
-                best = idx
-        if best is not None:
-            polys[best].append(h)
-    parts = [{"dim": 2, "rings": [[{"x": v["x"], "y": v["y"], "z": None} for v in r] for r in poly]} for poly in polys]
-    kind = "POLYGON" if len(parts) == 1 else "MULTIPOLYGON"
-    return {"kind": kind, "has_z": False, "parts": parts}
-
-
-@pandas_udf(GEOM_TYPE)
-def _stitch_udf(segs: pd.Series) -> pd.DataFrame:
-    rows = [_stitch_one(None if s is None else list(s)) for s in segs]
-    return pd.DataFrame({
-        "kind": [r["kind"] if r else None for r in rows],
-        "has_z": [r["has_z"] if r else None for r in rows],
-        "parts": [r["parts"] if r else None for r in rows],
-    })
-
-
-def stitch_rings(segs: Column) -> Column:
-    """Polygon geometry from an array of directed boundary segments (Arrow-batched)."""
-    return _stitch_udf(segs)
+    return _with_results(df, g1, g2, "nonempty boolean, area double", intersect_surfaces, dims=(2,), oriented=True)

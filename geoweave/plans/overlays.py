@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from geoweave.functions import geometry as G
 from geoweave.operators import measures as M
 from geoweave.operators import overlay as O
-from geoweave.operators import predicates as P
 from geoweave.sources.tables import first_per_key, pairs_of, read_table, spread
 
 
@@ -104,7 +103,6 @@ def workload_intersection_ls_ls(spark: SparkSession, base: str) -> DataFrame:
 
 def _clip_totals(spark, base, recipe):
     df = _clip(spark, base, recipe)
-    df = P.with_hit(df, "geom1", "geom2", P.PLAN, out="nonempty")
     df = df.select("pair_id", "n_vertices", "nonempty", F.col("length").alias("clipped_length"),
                    G.n_points(F.col("geom")).alias("vertices"))
     return _totals(df, {"nonempty": "count_true", "clipped_length": "double", "vertices": "bigint"}).select(

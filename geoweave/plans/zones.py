@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
 from geoweave.functions import vector
+from geoweave.functions.edges import Edges, covered_by, inside, meetings, split
 from geoweave.plans.tracks import CHUNK_MICROS, located_fixes
 from geoweave.sources.tables import read_table
 
@@ -160,6 +161,19 @@ def track_segments(fixes: DataFrame) -> DataFrame:
     return inner.unionByName(joins).unionByName(lone)
 
 
+def lengths_inside(x1, y1, x2, y2, polygon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Length of each segment inside or on a polygon (all its ring edges), and whether the two meet at all."""
+    segments = Edges(x1 + 1j * y1, x2 + 1j * y2, np.arange(len(x1)))
+    surface = Edges(polygon[:, 0] + 1j * polygon[:, 1], polygon[:, 2] + 1j * polygon[:, 3], np.zeros(len(polygon), int))
+    met = meetings(segments, surface)
+    cut = split(segments, met.i, met)
+    kept = cut.on | covered_by(cut, surface)
+    length = np.bincount(cut.edge[kept], np.abs(cut.q - cut.p)[kept], minlength=len(segments))
+    meets = inside(segments.p, surface)
+    meets[met.i] = True
+    return length, meets
+
+
 def segments_in_zones(segs: DataFrame, zones: DataFrame, cell: float = CELL) -> DataFrame:
     """(zone_id, track_id, length, meets) per segment and candidate zone."""
     spark = segs.sparkSession
@@ -183,8 +197,7 @@ def segments_in_zones(segs: DataFrame, zones: DataFrame, cell: float = CELL) ->
             length = np.zeros(b.num_rows)
             meets = np.zeros(b.num_rows, dtype=bool)
             for _, rows, e in _by_zone(b, bc, geom_col):
-                ln, mt = vector.clip_lengths(*(c[rows] for c in cols), e)
-                length[rows], meets[rows] = ln, mt
+                length[rows], meets[rows] = lengths_inside(*(c[rows] for c in cols), e)
             yield pa.RecordBatch.from_arrays([b.column("zone_id"), b.column("track_id"), pa.array(length),
                                               pa.array(meets)], schema=schema)
 
