@@ -1,13 +1,11 @@
-"""Area of the region within a distance of a polygon, arcs drawn as chords.
+"""The region within a distance of a polygon, arcs drawn as chords.
 
-The region is the union of the polygon, a band of half-width ``r`` around
-each ring edge, and at each vertex a regular polygon of ``4 * quad_segs``
-corners on the circle of radius ``r``.  Every piece lies within ``r`` of the
-polygon, so the area never exceeds the exact round buffer's.  The union's
-area follows from Green's theorem over its boundary: each piece's edges are
-cut where they cross other pieces, and a cut piece belongs to the boundary
-when its midpoint lies in no other piece and not in the polygon.  No rings
-need stitching; overlaps and self-overlap of the offset count once.
+The region is the union of the polygon, a band of half-width ``r`` around each
+ring edge, and a fan at each corner that fills the gap between the bands of
+its two edges; fan corners lie on the circle of radius ``r``.  Every piece of
+an outline is cut where it meets the others, and kept if no other part of the
+region lies on its outer side.  What is kept joins into rings, so overlapping
+offsets count once and holes shrink or close.
 """
 
 from __future__ import annotations
@@ -16,92 +14,81 @@ import math
 
 import numpy as np
 
-from geoweave.functions import vector
+from geoweave.functions.edges import BLOCK, Edges, closed_rings, cross, inside, polygons, ring_area, split_all
 
-# Edges cut at once; bounds the size of the pairwise arrays.
-CHUNK = 1024
+# Corners lie on a grid of this many radii.
+GRID = 2.0 ** -36
 
 
-def pieces(rings: list[np.ndarray], r: float, quad_segs: int) -> list[np.ndarray]:
-    """Convex counter-clockwise pieces (k, 2) whose union with the polygon is the buffer.
-
-    Each ring edge gives a band reaching ``r`` to both sides, and each
-    distinct vertex a regular polygon with ``4 * quad_segs`` corners on the
-    circle of radius ``r``.
-    """
+def outlines(rings: list[np.ndarray], r: float, quad_segs: int) -> list[np.ndarray]:
+    """Counter-clockwise convex outlines (open point sequences) of all bands and fans."""
     out = []
-    k = 4 * quad_segs
-    ang = np.arange(k) * (2 * math.pi / k)
-    circle = np.stack([np.cos(ang), np.sin(ang)], axis=1) * r
-    seen = set()
     for ring in rings:
-        for a, b in zip(ring[:-1], ring[1:]):
-            d = b - a
-            ln = math.hypot(d[0], d[1])
-            if ln == 0:
-                continue
-            n = np.array([-d[1], d[0]]) / ln * r
-            out.append(np.array([a - n, b - n, b + n, a + n]))
-        for v in ring:
-            key = (float(v[0]), float(v[1]))
-            if key not in seen:
-                seen.add(key)
-                out.append(v + circle)
+        ring = ring[:-1][ring[1:] != ring[:-1]]
+        if not len(ring):
+            continue
+        if len(ring) == 1:
+            out.append(ring[0] + r * np.exp(1j * np.arange(4 * quad_segs) * (math.pi / 2 / quad_segs)))
+            continue
+        following = np.roll(ring, -1)
+        way = following - ring
+        left = way / np.abs(way) * 1j * r
+        # A band has its edge's ends among its corners, as the fans beside it do.
+        out += [np.array([a, a - n, b - n, b, b + n, a + n]) for a, b, n in zip(ring, following, left)]
+        for v, n0, n1 in zip(ring, np.roll(left, 1), left):
+            turn = float(np.angle(n1 * np.conj(n0)))
+            steps = max(1, math.ceil(abs(turn) / (math.pi / 2 / quad_segs) - 1e-9))
+            arc = np.exp(1j * turn * np.arange(1, steps) / steps)
+            if turn > 0:
+                out.append(np.concatenate([[v, v - n0], v - n0 * arc, [v - n1]]))
+            elif turn < 0:
+                out.append(np.concatenate([[v, v + n1], (v + n0 * arc)[::-1], [v + n0]]))
     return out
 
 
-def _inside_convex(px, py, edges, starts, owner) -> np.ndarray:
-    """(M,) whether each point lies inside or on any convex piece other than its owner."""
-    x1, y1, x2, y2 = (edges[:, i][None, :] for i in range(4))
-    o = (x2 - x1) * (py[:, None] - y1) - (y2 - y1) * (px[:, None] - x1)
-    scale = np.abs(x2 - x1) + np.abs(y2 - y1)
-    ok = (o >= -1e-12 * scale).astype(np.int8)
-    per_piece = np.minimum.reduceat(ok, starts, axis=1).astype(bool)
-    per_piece[np.arange(len(px)), owner] = False
-    return per_piece.any(axis=1)
+def _in_others(points: np.ndarray, owner: np.ndarray, shapes: Edges, starts: np.ndarray) -> np.ndarray:
+    """Points strictly inside a convex outline other than their own."""
+    (x0, x1), (y0, y1) = [(np.minimum.reduceat(f(shapes.p), starts), np.maximum.reduceat(f(shapes.p), starts))
+                          for f in (np.real, np.imag)]
+    size = np.diff(np.append(starts, len(shapes)))
+    out = np.zeros(len(points), bool)
+    step = max(1, BLOCK // 16 // len(starts))
+    for s in range(0, len(points), step):
+        z, own = points[s:s + step, None], owner[s:s + step, None]
+        i, k = np.nonzero((x0 < z.real) & (z.real < x1) & (y0 < z.imag) & (z.imag < y1) & (own != np.arange(len(starts))))
+        if not len(i):
+            continue
+        first = np.cumsum(size[k]) - size[k]
+        edge = np.arange(size[k].sum()) - np.repeat(first - starts[k], size[k])
+        left = cross(shapes.q[edge] - shapes.p[edge], np.repeat(points[s + i], size[k]) - shapes.p[edge]) > 0
+        out[s + i[np.logical_and.reduceat(left, first)]] = True
+    return out
 
 
-def buffer_area(rings: list[list[tuple[float, float]]], r: float = 2.0, quad_segs: int = 4) -> float:
-    """Area of the chord-drawn buffer of a polygon given as closed rings (shell first)."""
-    arrs = [np.asarray(ring, dtype=float) for ring in rings if len(ring) >= 2]
-    if not arrs:
-        return 0.0
-    parts = pieces(arrs, r, quad_segs)
-    poly_edges = vector.ring_edges(arrs)
-    edges = np.vstack([np.hstack([p, np.roll(p, -1, axis=0)]) for p in parts])
-    owner = np.concatenate([np.full(len(p), i) for i, p in enumerate(parts)])
-    starts = np.concatenate([[0], np.cumsum([len(p) for p in parts])[:-1]])
-    total = 0.0
-    ex1, ey1, ex2, ey2 = (edges[:, i][None, :] for i in range(4))
-    ex, ey = ex2 - ex1, ey2 - ey1
-    for s in range(0, len(edges), CHUNK):
-        e = edges[s:s + CHUNK]
-        own = owner[s:s + CHUNK]
-        sx, sy = e[:, 0:1], e[:, 1:2]
-        dx, dy = e[:, 2:3] - sx, e[:, 3:4] - sy
-        qx, qy = ex1 - sx, ey1 - sy
-        denom = dx * ey - dy * ex
-        with np.errstate(divide="ignore", invalid="ignore"):
-            t = (qx * ey - qy * ex) / denom
-            u = (qx * dy - qy * dx) / denom
-        hit = (denom != 0) & (t > 0) & (t < 1) & (u >= 0) & (u <= 1) & (owner[None, :] != own[:, None])
-        cuts = np.where(hit, t, np.nan)
-        cuts = np.concatenate([np.zeros((len(e), 1)), cuts, np.ones((len(e), 1))], axis=1)
-        cuts = np.sort(cuts, axis=1)
-        width = int((~np.isnan(cuts)).sum(axis=1).max())
-        cuts = cuts[:, :width]
-        a, b = cuts[:, :-1], cuts[:, 1:]
-        ok = ~np.isnan(b) & (b > a)
-        rows, cols = np.nonzero(ok)
-        ta, tb = a[rows, cols], b[rows, cols]
-        mx = sx[rows, 0] + (ta + tb) / 2 * dx[rows, 0]
-        my = sy[rows, 0] + (ta + tb) / 2 * dy[rows, 0]
-        covered = _inside_convex(mx, my, edges, starts, own[rows])
-        covered |= vector.points_in_polygon(mx, my, poly_edges)
-        keep = ~covered
-        x1 = sx[rows, 0] + ta * dx[rows, 0]
-        y1 = sy[rows, 0] + ta * dy[rows, 0]
-        x2 = sx[rows, 0] + tb * dx[rows, 0]
-        y2 = sy[rows, 0] + tb * dy[rows, 0]
-        total += float(((x1 * y2 - x2 * y1) * keep).sum())
-    return total / 2.0
+def buffer(rings: list[np.ndarray], r: float = 2.0, quad_segs: int = 4) -> tuple[float, list[list[np.ndarray]]]:
+    """(area, polygons) of the region within ``r`` of a polygon.
+
+    ``rings`` are its closed rings as complex numbers, shell first.  The work
+    is done near the origin, so that far coordinates lose no precision.
+    """
+    origin = rings[0][0]
+    rings = [ring - origin for ring in rings]
+    parts = outlines(rings, r, quad_segs)
+    size = np.array([len(part) for part in parts])
+    # Corners that differ by rounding only become one.
+    corners = np.round(np.concatenate(parts) / (r * GRID)) * (r * GRID)
+    starts = np.cumsum(size) - size
+    after = np.arange(1, len(corners) + 1)
+    after[starts + size - 1] = starts
+    shapes = Edges(corners, corners[after], np.repeat(np.arange(len(parts)), size))
+    cut = split_all(shapes)
+    ends = np.unique(np.stack([cut.p, cut.q], axis=1), axis=0, return_index=True)[1]
+    p, q, owner = cut.p[ends], cut.q[ends], shapes.part[cut.edge[ends]]
+    way = q - p
+    beside = (p + q) / 2 - 1j * way * np.minimum(1e-3, 1e-8 * r / np.abs(way))
+    surface = Edges(np.concatenate([ring[:-1] for ring in rings]), np.concatenate([ring[1:] for ring in rings]),
+                    np.zeros(sum(len(ring) - 1 for ring in rings), int))
+    open_side = np.nonzero(~inside(beside, surface))[0]
+    open_side = open_side[~_in_others(beside[open_side], owner[open_side], shapes, starts)]
+    found = closed_rings(p[open_side], q[open_side])
+    return sum(map(ring_area, found)), [[ring + origin for ring in rings] for rings in polygons(found)]

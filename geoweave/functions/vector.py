@@ -27,6 +27,8 @@ def orient_sign(ax, ay, bx, by, cx, cy) -> np.ndarray:
     sign = np.sign(det)
     unsure = np.abs(det) <= bound
     if unsure.any():
+        # Both products have a factor of zero: the sign is surely zero.
+        unsure &= ~(((ax == cx) | (by == cy)) & ((ay == cy) | (bx == cx)))
         for idx in zip(*np.nonzero(unsure)):
             f = [Fraction(float(v[idx])) for v in (ax, ay, bx, by, cx, cy)]
             d = (f[0] - f[4]) * (f[3] - f[5]) - (f[1] - f[5]) * (f[2] - f[4])

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import planar
 from geoweave.functions.geometry import GEOM_DDL
+from geoweave.operators.region import with_buffer
 from geoweave.operators.rowwise import map_groups, map_rows
-from geoweave.sources.tables import read_table
+from geoweave.sources.tables import first_per_key, pairs_of, read_table, spread
 
 HULL_DDL = f"n_corners int, area double, geom {GEOM_DDL}"
 TIN_DDL = f"triangles int, area double, geom {GEOM_DDL}"
@@ -205,24 +206,17 @@ BUFFER_RADIUS = 2.0
 BUFFER_QUAD_SEGS = 4
 
 
-def buffer_polygon(g, r: float = BUFFER_RADIUS, quad_segs: int = BUFFER_QUAD_SEGS):
-    """Area of the chord-drawn buffer of a non-empty POLYGON geometry, or None."""
-    from geoweave.functions.buffers import buffer_area
-    if g is None or g["kind"] != "POLYGON" or not g["parts"]:
-        return None
-    rings = [[(v["x"], v["y"]) for v in ring] for ring in g["parts"][0]["rings"]]
-    return buffer_area(rings, r, quad_segs)
+def buffer_layer(spark: SparkSession, base: str) -> DataFrame:
+    """The region within distance 2 of each footprint, and its area."""
+    surfaces = read_table(spark, base, "footprints").filter(F.exists("geom.parts", lambda p: p["dim"] == 2))
+    df = with_buffer(spread(surfaces.select("footprint_id", "geom")), "geom", BUFFER_RADIUS, BUFFER_QUAD_SEGS)
+    return df.select("footprint_id", F.col("buffer_area").alias("area"), F.col("buffer").alias("geom"))
 
 
 def workload_buffer_poly(spark: SparkSession, base: str) -> DataFrame:
     """Per vertex count: pairs, and total area within distance 2 of each geom1 polygon."""
-    pairs = (read_table(spark, base, "shape_pairs").filter(F.col("recipe") == "poly_poly")
-             .select("pair_id", "n_vertices", "geom1").dropDuplicates(["pair_id"]))
-    pairs = pairs.repartition(spark.sparkContext.defaultParallelism * 4)
-
-    def one(r):
-        return {"n_vertices": r["n_vertices"], "buffer_area": buffer_polygon(r["geom1"])}
-
-    per = map_rows(pairs, one, "n_vertices int, buffer_area double")
-    return per.groupBy("n_vertices").agg(F.count("*").alias("pairs"),
-                                         F.coalesce(F.sum("buffer_area"), F.lit(0.0)).alias("buffer_area"))
+    pairs = spread(pairs_of(spark, base, "poly_poly").select("pair_id", "n_vertices", "geom1"))
+    areas = with_buffer(pairs, "geom1", BUFFER_RADIUS, BUFFER_QUAD_SEGS).select("pair_id", "n_vertices", "buffer_area")
+    per_pair = first_per_key(areas, "pair_id", ["n_vertices", "buffer_area"])
+    return per_pair.groupBy("n_vertices").agg(F.count("*").alias("pairs"),
+                                              F.coalesce(F.sum("buffer_area"), F.lit(0.0)).alias("buffer_area"))

@@ -5,11 +5,14 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from geoweave.functions import planar
+from geoweave.functions.buffers import buffer
+from geoweave.functions.edges import Edges, inside
 
 GRID = 2.0 ** 24
 
@@ -99,20 +102,48 @@ def test_hull_degenerate_sets():
         (0.0, 0.0), (1.0, 0.0), (1.0, 1.0), (0.0, 1.0)]
 
 
-def test_buffer_of_square_matches_chord_drawn_area():
-    from geoweave.functions.buffers import buffer_area
-    square = [(0.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0), (0.0, 0.0)]
-    assert buffer_area([square]) == pytest.approx(192.245870, abs=1e-6)
-    assert buffer_area([square[::-1]]) == pytest.approx(192.245870, abs=1e-6)
+def _complex(ring):
+    return np.array([complex(*p) for p in ring])
+
+
+@pytest.mark.parametrize("shift", [0, 4694792.9 + 5638507.01j])
+def test_buffer_of_square_matches_chord_drawn_area(shift):
+    square = _complex([(0.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0), (0.0, 0.0)]) + shift
+    for ring in (square, square[::-1]):
+        area, polygons = buffer([ring])
+        assert area == pytest.approx(192.245870, abs=1e-6) and [len(p) for p in polygons] == [1]
+
+
+@pytest.mark.parametrize("side, left", [(4, 0), (6, 4)])
+def test_buffer_shrinks_or_closes_holes(side, left):
+    square = _complex([(0.0, 0.0), (10.0, 0.0), (10.0, 10.0), (0.0, 10.0), (0.0, 0.0)])
+    area, polygons = buffer([square, 2 + 2j + square * side / 10])
+    assert area == pytest.approx(192.245870 - left, abs=1e-6) and len(polygons[0]) == 1 + (left > 0)
 
 
 def test_buffer_is_below_exact_and_within_half_percent_for_convex_shapes():
-    from geoweave.functions.buffers import buffer_area
     rng = random.Random(3)
     pts = [(rng.uniform(-8, 8), rng.uniform(-8, 8)) for _ in range(30)]
     hull = planar.hull_corners(pts)
     ring = hull + hull[:1]
     perimeter = sum(math.dist(ring[i], ring[i + 1]) for i in range(len(hull)))
     exact = _area(hull) + 2.0 * perimeter + math.pi * 4.0
-    got = buffer_area([ring])
-    assert got <= exact and got >= exact * 0.995
+    got, _ = buffer([_complex(ring)])
+    assert exact * 0.995 <= got <= exact
+
+
+def test_buffer_of_jagged_polygons_matches_distances():
+    rng = np.random.default_rng(4)
+    for n in (10, 60, 200):
+        ring = rng.uniform(5, 10, n) * np.exp(2j * np.pi * np.arange(n) / n)
+        ring = np.append(ring, ring[0])
+        _, polygons = buffer([ring])
+        rings = [r for p in polygons for r in p]
+        region, shape = (Edges(np.concatenate([r[:-1] for r in rs]), np.concatenate([r[1:] for r in rs]),
+                               np.zeros(sum(len(r) - 1 for r in rs), int)) for rs in (rings, [ring]))
+        points = rng.uniform(-13, 13, 3000) + 1j * rng.uniform(-13, 13, 3000)
+        way = shape.q - shape.p
+        t = np.clip(((points[:, None] - shape.p) * np.conj(way)).real / np.abs(way) ** 2, 0, 1)
+        distance = np.where(inside(points, shape), 0, np.abs(shape.p + t * way - points[:, None]).min(axis=1))
+        found = inside(points, region)
+        assert found[distance < 1.95].all() and not found[distance > 2].any()
