@@ -51,7 +51,10 @@ class Shapes:
             shell = np.arange(len(size)) == (np.cumsum(n_rings) - n_rings)[part_of_ring]
             turn = ((area < 0) == shell)[ring]
             p, q = np.where(turn, q, p), np.where(turn, p, q)
+        height = pc.struct_field(points, "z").to_numpy(zero_copy_only=False).astype(float)
+        self.heights = np.stack([height[start], height[np.where(last[start], start, start + 1)]])
         part = part_of_ring[ring]
+        self.flat = dim[part] == 2
         row = np.repeat(np.arange(len(n_parts)), n_parts)[part]
         self.bounds = np.searchsorted(row, np.arange(len(n_parts) + 1))
         self.p, self.q, self.part, self.ring = p, q, part, ring
@@ -61,6 +64,15 @@ class Shapes:
         part = self.part[k]
         return Edges(self.p[k], self.q[k], part - part[0] if len(part) else part)
 
+    def surfaces(self, row: int) -> Edges:
+        """The edges that bound surfaces."""
+        e, k = self.edges(row), self.flat[self.bounds[row]:self.bounds[row + 1]]
+        return Edges(e.p[k], e.q[k], e.part[k])
+
+    def heights_of(self, row: int) -> np.ndarray:
+        """Heights at the start and at the end of each edge, in the order of the column; NaN where unknown."""
+        return self.heights[:, self.bounds[row]:self.bounds[row + 1]]
+
     def lines(self, row: int) -> np.ndarray:
         """The ring or line that each edge belongs to."""
         return self.ring[self.bounds[row]:self.bounds[row + 1]]

@@ -1,46 +1,42 @@
 """Pair measures: least distance and longest vertex-to-vertex segment.
 
-The distance works in the pair's integer frame (see ``functions.robust``)
-inside the row; the longest segment compares all vertex pairs of a row at
-once in NumPy, inside Arrow batches.  Neither shuffles geometry.
+Both compare the vertices of a row's two geometries at once in NumPy, inside
+Arrow batches.  Neither shuffles geometry.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import DoubleType
 
 from geoweave.functions import planar
-from geoweave.functions import robust as R
+from geoweave.functions.edges import distance, meet
 from geoweave.functions.geometry import GEOM_DDL
+from geoweave.functions.shape_arrays import Shapes
 from geoweave.operators.rowwise import map_rows
 from geoweave.sources.tables import first_per_key, spread
 
 
-def _pt_seg_d2(px: str, py: str, e: str) -> str:
-    dx, dy = f"({e}.bx - {e}.ax)", f"({e}.by - {e}.ay)"
-    l2 = f"({dx} * {dx} + {dy} * {dy})"
-    t = (f"(CASE WHEN {l2} = 0 THEN 0D ELSE least(1D, greatest(0D, "
-         f"(({px} - {e}.ax) * {dx} + ({py} - {e}.ay) * {dy}) / {l2})) END)")
-    qx, qy = f"({e}.ax + {t} * {dx} - {px})", f"({e}.ay + {t} * {dy} - {py})"
-    return f"({qx} * {qx} + {qy} * {qy})"
+@arrow_udf(DoubleType())
+def _distance(first: pa.Array, second: pa.Array) -> pa.Array:
+    a, b = Shapes(first), Shapes(second)
 
+    def measure(k: int) -> float | None:
+        e, f = a.edges(k), b.edges(k)
+        if not len(e) or not len(f):
+            return None
+        return 0.0 if meet(e, f, a.surfaces(k), b.surfaces(k)) else distance(e, f)
 
-def _min_d2(vs: str, edges: str) -> str:
-    inner = R.lam(lambda v: f"array_min(transform({edges}, {R.lam(lambda e: _pt_seg_d2(v + '.x', v + '.y', e))}))")
-    return f"array_min(transform({vs}, {inner}))"
+    return pa.array([measure(k) for k in range(len(first))], pa.float64())
 
 
 def with_distance(df: DataFrame, g1: str = "geom1", g2: str = "geom2", out: str = "distance") -> DataFrame:
     """Least plan-view distance; 0 when the geometries meet, null if either is null or empty."""
-    df = df.withColumn("_ctx", R.col(R.pair_context(g1, g2)))
-    c = "_ctx"
-    d2 = f"least({_min_d2(R.vertices(c + '.f1'), c + '.e2')}, {_min_d2(R.vertices(c + '.f2'), c + '.e1')})"
-    value = f"(CASE WHEN {R.intersects_ctx(c)} THEN 0D ELSE sqrt({d2}) / {c}.s END)"
-    guarded = (f"(CASE WHEN ({g1}) IS NULL OR ({g2}) IS NULL OR size(({g1}).parts) = 0 OR size(({g2}).parts) = 0 "
-               f"THEN CAST(NULL AS DOUBLE) ELSE {value} END)")
-    return df.withColumn(out, R.col(guarded)).drop("_ctx")
+    return df.withColumn(out, _distance(F.col(g1), F.col(g2)))
 
 
 def pair_distances(pairs: DataFrame) -> DataFrame:

@@ -3,14 +3,19 @@
 Both geometries of a pair sit on one row, so each test is a projection of that
 row: no join and no shuffle of geometry.  The only shuffle is the final
 one-row-per-pair_id step on the small result, which also removes stored copies.
+All signs are exact, whatever the size of the coordinates.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+from pyspark.sql.types import BooleanType
 
-from geoweave.functions import robust as R
+from geoweave.functions.edges import meet, meet_in_space
+from geoweave.functions.shape_arrays import Shapes
 from geoweave.sources.tables import first_per_key, spread
 
 PLAN = "plan"
@@ -21,27 +26,33 @@ SOLIDS_3D = "solids_3d"
 SPATIAL_RECIPES = {"ls_ls_3d": LINES_3D, "poly_poly_3d": SOLIDS_3D}
 
 
+@arrow_udf(BooleanType())
+def _hit(first: pa.Array, second: pa.Array, mode: pa.Array) -> pa.Array:
+    a, b = Shapes(first), Shapes(second)
+
+    def test(k: int, how: str) -> bool | None:
+        if not (a.known[k] and b.known[k]):
+            return None
+        if a.empty[k] or b.empty[k]:
+            return False
+        za, zb = a.heights_of(k), b.heights_of(k)
+        if how == LINES_3D:
+            return meet_in_space(a.edges(k), za, b.edges(k), zb)
+        if how == SOLIDS_3D and not (za.min() <= zb.max() and zb.min() <= za.max()):
+            return False
+        return meet(a.edges(k), b.edges(k), a.surfaces(k), b.surfaces(k))
+
+    return pa.array([test(k, how) for k, how in enumerate(mode.to_pylist())], pa.bool_())
+
+
 def with_hit(df: DataFrame, g1: str, g2: str, mode: str | Column = PLAN, out: str = "hit") -> DataFrame:
     """Add boolean ``out``: whether geometries ``g1`` and ``g2`` share a point.
 
     ``mode`` is PLAN (x, y), LINES_3D or SOLIDS_3D (vertical prisms: z ranges
     meet and footprints meet), or a column holding one of those per row.
     Null when either geometry is null, false when either is empty.
-
-    The shared pair context is its own projection: one flat expression per
-    stage keeps the analyzer and the interpreter of nested lambdas fast.
     """
-    with_z = not (isinstance(mode, str) and mode != LINES_3D)
-    df = df.withColumn("_ctx", R.col(R.pair_context(g1, g2, with_z)))
-    plan = R.intersects_ctx("_ctx")
-    solids = f"({R.z_range_overlap('_ctx')} AND {plan})"
-    if isinstance(mode, str):
-        value = {PLAN: plan, SOLIDS_3D: solids}.get(mode) or R.lines_meet_3d("_ctx")
-    else:
-        df = df.withColumn("_mode", mode)
-        value = (f"CASE WHEN _mode = '{LINES_3D}' THEN {R.lines_meet_3d('_ctx')} "
-                 f"WHEN _mode = '{SOLIDS_3D}' THEN {solids} ELSE {plan} END")
-    return df.withColumn(out, R.col(R.null_empty_guard(g1, g2, value))).drop("_ctx", "_mode")
+    return df.withColumn(out, _hit(F.col(g1), F.col(g2), F.lit(mode)))
 
 
 def mode_of_recipe(recipe: Column) -> Column:

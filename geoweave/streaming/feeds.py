@@ -5,8 +5,10 @@ in ``foreachBatch``.  A batch's output is written to a folder named by its
 batch id, replacing that folder, so a batch replayed after a failure or a
 restart overwrites its own earlier attempt instead of adding a copy; the
 stream's checkpoint (under the session's checkpoint folder) records which
-input files are done.  Results are read over all batch folders with repeats
-removed by key, so records arriving twice count once.
+input files are done.  A batch handles its own records only, so its cost does
+not grow with the history.  When the stream has caught up, the result table is
+built once over all batch folders, with repeats removed by key: records that
+arrive twice count once, and late ones take their place.
 """
 
 from __future__ import annotations
@@ -19,16 +21,19 @@ from geoweave.plans import textio, tracks, zones
 from geoweave.session import output_dir
 from geoweave.sources.tables import read_table
 
-# Files taken per micro-batch.
-FILES_PER_BATCH = 1
 
+def table_stream(spark: SparkSession, base: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Table ``name`` under ``base`` read as a stream of its Parquet files.
 
-def table_stream(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Table ``name`` under ``base`` read as a stream of its Parquet files."""
+    A batch takes all files that have arrived, or at most ``files_per_batch``.
+    """
     schema = read_table(spark, base, name).schema
     # A stream takes a folder or a pattern; this one matches a table stored either way.
     path = f"{base.rstrip('/')}/{name}.parque[t]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 def run_batches(stream: DataFrame, handle, checkpoint: str) -> None:
@@ -73,38 +78,34 @@ def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return stored.filter(F.col("outcome") == "rejected").select(*textio.REJECT_COLS).dropDuplicates(["record_id"])
 
 
-def stream_track_lines(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def _replace(table: DataFrame, path: str) -> DataFrame:
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def stream_track_lines(spark: SparkSession, base: str, out: str | None = None,
+                       files_per_batch: int | None = None) -> DataFrame:
     """Per-track lines kept current from the position feed read as a stream.
 
-    Each batch stores its located fixes; the line table is then rebuilt for
-    the tracks that batch touched, from all their stored fixes (late ones
-    included, repeats once), and merged into the stored line table by track.
+    Each batch stores its located fixes; the table of lines follows from all of them.
     """
     root = out or _job_dir(spark, "stream_track_lines", base)
-    fixes_dir, lines_dir = f"{root}/fixes", f"{root}/lines"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         located = batch.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-        located.write.mode("overwrite").parquet(f"{fixes_dir}/batch={batch_id}")
-        touched = located.select("track_id").distinct()
-        all_fixes = spark.read.parquet(fixes_dir).drop("batch")
-        fresh = tracks.track_lines(tracks.clean_fixes(all_fixes.join(touched, "track_id", "left_semi")))
-        fresh.write.mode("overwrite").parquet(f"{lines_dir}/batch={batch_id}")
+        located.write.mode("overwrite").parquet(f"{root}/fixes/batch={batch_id}")
 
-    run_batches(table_stream(spark, base, "track_points"), handle, f"{root}/checkpoint")
-    nothing = tracks.track_lines(tracks.clean_fixes(read_table(spark, base, "track_points").limit(0)))
-    stored = _read_batches(lines_dir, nothing.withColumn("batch", F.lit(0)))
-    # The latest batch that rebuilt a track holds its full line.
-    latest = stored.groupBy("track_id").agg(F.max("batch").alias("batch"))
-    return stored.join(latest, ["track_id", "batch"]).select("track_id", "n_points", "length", "geom")
+    run_batches(table_stream(spark, base, "track_points", files_per_batch), handle, f"{root}/checkpoint")
+    fixes = _read_batches(f"{root}/fixes", read_table(spark, base, "track_points").limit(0))
+    return _replace(tracks.track_lines(tracks.clean_fixes(fixes)), f"{root}/lines")
 
 
-def stream_zone_point_counts(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+def stream_zone_point_counts(spark: SparkSession, base: str, out: str | None = None,
+                             files_per_batch: int | None = None) -> DataFrame:
     """Zone counts of distinct fixes kept current from the feed read as a stream.
 
-    Each batch stores its (track_id, seq, zone_id) hits against the fixed
-    zones; counts are taken over all stored hits with repeats removed, so a
-    fix arriving twice or late counts once.
+    Each batch finds the zones of its own fixes and stores these hits; the
+    table of counts follows from all distinct hits.
     """
     root = out or _job_dir(spark, "stream_zone_counts", base)
     zone_table = read_table(spark, base, "zones")
@@ -113,9 +114,8 @@ def stream_zone_point_counts(spark: SparkSession, base: str, out: str | None = N
         located = batch.filter(F.col("x").isNotNull() & F.col("y").isNotNull())
         hits = zones.fixes_in_zones(located.dropDuplicates(["track_id", "seq"]), zone_table)
         hits.write.mode("overwrite").parquet(f"{root}/hits/batch={batch_id}")
-        all_hits = spark.read.parquet(f"{root}/hits").select("track_id", "seq", "zone_id").distinct()
-        zones.counts_per_zone(all_hits, zone_table).write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
 
-    run_batches(table_stream(spark, base, "track_points"), handle, f"{root}/checkpoint")
+    run_batches(table_stream(spark, base, "track_points", files_per_batch), handle, f"{root}/checkpoint")
     hits = _read_batches(f"{root}/hits", spark.createDataFrame([], "track_id bigint, seq bigint, zone_id bigint"))
-    return zones.counts_per_zone(hits.select("track_id", "seq", "zone_id").distinct(), zone_table)
+    counts = zones.counts_per_zone(hits.select("track_id", "seq", "zone_id").distinct(), zone_table)
+    return _replace(counts, f"{root}/counts")

@@ -144,6 +144,24 @@ def test_streams_equal_batch_jobs_and_survive_restart(spark, data_dir, scratch_d
     assert _rows(feeds.stream_load_geometry_text(spark, data_dir, scratch_dir + "/sload"), "record_id") == loaded
 
 
+def test_streams_take_up_late_and_repeated_fixes_after_a_stop(spark, data_dir, scratch_dir):
+    base = scratch_dir + "/feed"
+    read_table(spark, data_dir, "zones").write.parquet(base + "/zones.parquet")
+    fixes = read_table(spark, data_dir, "track_points").withColumn("_turn", F.pmod(F.hash("seq"), F.lit(4)))
+    out = [scratch_dir + "/lines", scratch_dir + "/counts"]
+    # Every delivery holds fixes of all times, and a fifth of the one before it again.
+    for turn in range(4):
+        again = (F.col("_turn") == turn - 1) & (F.col("seq") % 5 == 0)
+        delivery = fixes.filter((F.col("_turn") == turn) | again).drop("_turn")
+        delivery.repartition(3).write.mode("append").parquet(base + "/track_points.parquet")
+        if turn % 2:
+            lines = _rows(feeds.stream_track_lines(spark, base, out[0], files_per_batch=2), "track_id")
+            counts = _rows(feeds.stream_zone_point_counts(spark, base, out[1], files_per_batch=4), "zone_id")
+            assert lines == _rows(tracks.build_track_lines(spark, base), "track_id")
+            assert counts == _rows(zones.zone_point_counts(spark, base), "zone_id")
+    assert counts == _rows(zones.zone_point_counts(spark, data_dir), "zone_id")
+
+
 def test_dedupe_matches_reference_sql(spark, data_dir):
     import duckdb
     con = duckdb.connect()
