@@ -172,9 +172,15 @@ def polygon_triangles(g):
 
 
 def triangulate_polygons_of_rows(df: DataFrame, key: str, geom: str) -> DataFrame:
-    """(key, triangles, area, geom) exact triangulation of each polygon, holes left open."""
+    """(key, triangles, area, geom) exact triangulation of each polygon, holes left open.
+
+    A polygon whose rings cross has no triangulation: its row holds nulls.
+    """
     def one(r):
-        tris = polygon_triangles(r[geom])
+        try:
+            tris = polygon_triangles(r[geom])
+        except planar.NotSimple:
+            return {key: r[key]}
         return None if tris is None else {key: r[key], **tin_row(tris)}
 
     return map_rows(df.select(key, geom), one, f"{key} bigint, {TIN_DDL}")
@@ -191,7 +197,10 @@ def workload_triangulate_poly(spark: SparkSession, base: str) -> DataFrame:
              .select("pair_id", "n_vertices", "geom1").dropDuplicates(["pair_id"]))
 
     def one(r):
-        tris = polygon_triangles(r["geom1"]) or []
+        try:
+            tris = polygon_triangles(r["geom1"]) or []
+        except planar.NotSimple:
+            tris = []
         return {"n_vertices": r["n_vertices"], "triangles": len(tris),
                 "triangle_area": float(sum(_tri_area(t) for t in tris))}
 
