@@ -3,9 +3,9 @@
 The model has a few latent states.  Training runs over all training texts:
 tasks count how often each state is expected to write each word and to follow
 each other (Baum-Welch), Spark adds the counts up, and the next pass starts from
-them.  Each pass reads another share of the texts, so that all of them have
-contributed at the end.  A text's score is the exact log10 probability of its
-words and its end, from the scaled forward recursion.
+them.  Every pass reads all training texts, each with the same weight.  A text's
+score is the exact log10 probability of its words and its end, from the scaled
+forward recursion.
 
 The states write the ``FREQUENT`` most frequent words and classes of all others.
 A class stands for words with the same ending; within it, words share the
@@ -36,8 +36,8 @@ STATES, PASSES, FREQUENT, CLASSES = 8, 4, 40_000, 256
 #: Numbers of the end of a text, and of the first class and frequent word.
 END, CLASS, WORD = 0, 1, 1 + CLASSES
 
-#: Share of a pass's counts in the running counts, after the first pass.
-NEW = 0.7
+#: Bytes of numbered words that a training step handles at once.
+STEP_BYTES = 2_000_000
 
 STATE_COLUMNS = [f"s{k}" for k in range(STATES)]
 
@@ -97,13 +97,13 @@ class Markov:
 
     def forward(self, symbols: np.ndarray, steps: np.ndarray, keep: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
         """Each symbol's probability given those before it; with ``keep`` also the states' probabilities there."""
-        scale = np.empty(len(symbols))
-        kept = np.empty((len(symbols), STATES)) if keep else None
-        bounds = steps.tolist()
+        scale = np.empty(len(symbols), self.write.dtype)
+        kept = np.empty((len(symbols), STATES), self.write.dtype) if keep else None
+        bounds, ones = steps.tolist(), np.ones(STATES, self.write.dtype)
         state = np.tile(self.start, (bounds[1], 1)) if len(bounds) > 1 else None
         for t, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
             state = (state[:b - a] @ self.move if t else state) * self.write[symbols[a:b]]
-            total = state @ np.ones(STATES)
+            total = state @ ones
             state /= total[:, None]
             scale[a:b] = total
             if keep:
@@ -114,7 +114,7 @@ class Markov:
         """Expected numbers of starts, moves and written symbols by state."""
         scale, ahead = self.forward(symbols, steps, keep=True)
         seen = self.write[symbols] / scale[:, None]  # becomes the weight of each state by what follows
-        back = np.ones((len(symbols), STATES))
+        back = np.ones((len(symbols), STATES), self.write.dtype)
         bounds = steps.tolist()
         for a, b, c in zip(bounds[-3::-1], bounds[-2::-1], bounds[:0:-1]):
             seen[b:c] *= back[b:c]
@@ -126,6 +126,10 @@ class Markov:
         written = np.stack([np.bincount(symbols, own[:, k], len(self.write)) for k in range(STATES)], axis=1)
         return own[:bounds[1]].sum(0), moves, written
 
+    def short(self) -> Markov:
+        """The same model in single precision, which is enough for expected counts and takes half the time."""
+        return Markov(*(x.astype(np.float32) for x in (self.start, self.move, self.write)))
+
 
 def _symbols(words: pa.DictionaryArray, first: np.ndarray, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each row's symbols with its end, row by row, and each row's first."""
@@ -138,22 +142,42 @@ def _symbols(words: pa.DictionaryArray, first: np.ndarray, frequent: pa.Array) -
     return out, with_end
 
 
-def _counted(documents: DataFrame, text: str, frequent: pa.Array, model: Markov) -> np.ndarray:
-    """Expected counts of one pass, summed over all tasks: symbols, then moves, then starts."""
-    sent = documents.sparkSession.sparkContext.broadcast((frequent, model))
+def _numbered(documents: DataFrame, text: str, frequent: pa.Array) -> DataFrame:
+    """Each text's symbols with its end, as the bytes of an array of ``_number_type``."""
+    sent = documents.sparkSession.sparkContext.broadcast(frequent)
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        symbols, first = _symbols(*split_words(batch.column(text)), sent.value)
+        kind = _number_type(sent.value)
+        raw = pa.py_buffer(symbols.astype(kind))
+        return {"symbols": pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(first * kind.itemsize), raw])}
+
+    return map_text(documents, text, compute, "symbols binary", [])
+
+
+def _number_type(frequent: pa.Array) -> np.dtype:
+    """The smallest type that holds all symbols."""
+    return np.min_scalar_type(WORD + len(frequent))
+
+
+def _counted(numbered: DataFrame, frequent: pa.Array, model: Markov) -> np.ndarray:
+    """Expected counts over all numbered texts, summed over all tasks: symbols, then moves, then starts."""
+    kind = _number_type(frequent)
+    sent = numbered.sparkSession.sparkContext.broadcast(model.short())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_known, model = sent.value
+        model = sent.value
         total = np.zeros((len(model.write) + STATES + 1, STATES))
         for batch in batches:
-            for part in slices(batch, "text"):
-                symbols, steps, _ = time_major(*_symbols(*split_words(part.column("text")), words_known))
+            for part in slices(batch, "symbols", STEP_BYTES):
+                raw, rows = flat_bytes(part.column("symbols"))
+                symbols, steps, _ = time_major(raw.view(kind), rows // kind.itemsize)
                 start, moves, written = model.expected(symbols, steps)
                 total += np.concatenate([written, moves, start[None]])
         used = np.flatnonzero(total.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, total[used].T)], names=["row", *STATE_COLUMNS])
 
-    found = documents.select(F.col(text).alias("text")).mapInArrow(
+    found = numbered.mapInArrow(
         run, "row bigint, " + ", ".join(f"{c} double" for c in STATE_COLUMNS))
     rows = np.array(found.groupBy("row").agg(*[F.sum(c) for c in STATE_COLUMNS]).collect(), float).reshape(-1, STATES + 1)
     total = np.zeros((len(model.write) + STATES + 1, STATES))  # bounded by FREQUENT
@@ -169,17 +193,16 @@ def _normalised(total: np.ndarray, share: np.ndarray) -> Markov:
                   written / written.sum(0))
 
 
-def train(documents: DataFrame, frequent: pa.Array, share: np.ndarray, *, text: str, key: str, seed: int = 0) -> Markov:
-    """Fit the model in PASSES passes, each over the texts whose key has another remainder."""
+def train(documents: DataFrame, frequent: pa.Array, share: np.ndarray, *, text: str, seed: int = 0) -> Markov:
+    """Fit the model in PASSES passes over all texts."""
     rng = np.random.default_rng(seed)
     write = share[:, None] * rng.uniform(0.5, 1.5, (len(share), STATES))
     stay = np.full((STATES, STATES), 0.1 / (STATES - 1))
     np.fill_diagonal(stay, 0.9)
-    model, total = Markov(np.full(STATES, 1 / STATES), stay, write / write.sum(0)), None
-    for k in range(PASSES):
-        new = _counted(documents.filter(crc32_mod(key, PASSES) == k), text, frequent, model)
-        total = new if total is None else (1 - NEW) * total + NEW * new
-        model = _normalised(total, share)
+    model = Markov(np.full(STATES, 1 / STATES), stay, write / write.sum(0))
+    numbered = stored(_numbered(documents, text, frequent), "numbered-texts")
+    for _ in range(PASSES):
+        model = _normalised(_counted(numbered, frequent, model), share)
     return model
 
 
@@ -205,7 +228,7 @@ def score(documents: DataFrame, training: DataFrame, *, text: str = "text", key:
         rare[r["class"]] += r["n"] + r["words"]
     np.subtract.at(rare, class_of(frequent), top_n + 1)
     share = np.concatenate([[texts + 1], rare, top_n + 1]).astype(float)
-    model = train(training, frequent, share / share.sum(), text=text, key=key)
+    model = train(training, frequent, share / share.sum(), text=text)
     in_base = np.log10(np.concatenate([[texts + 1], np.ones(CLASSES), top_n + 1]))
     in_class = np.concatenate([[0], np.log10(rare), np.zeros(len(top_n))])
     sent = spark.sparkContext.broadcast((frequent, model, in_base, in_class))

@@ -261,6 +261,17 @@ def test_text_probabilities(spark, monkeypatch):
     assert hidden_markov.score(df, training.limit(0)).filter("n_known > 0").count() == 0
 
 
+def test_training_weighs_all_texts_alike(spark):
+    texts = ["one two three four"] * 30 + ["zebra " * 500, "zebra two", "one two"]
+    found = []
+    for long in range(4):  # the key of the long text must not matter
+        keys = [long if k == 30 else 10 + k for k in range(len(texts))]
+        df = spark.createDataFrame(list(zip(keys, texts)), "doc_id bigint, text string").coalesce(1)
+        rows = {r["doc_id"]: r["score"] for r in hidden_markov.score(df, df).collect()}
+        found.append([rows[k] for k in keys])
+    assert np.allclose(found, found[0], rtol=1e-4)
+
+
 def test_forward_recursion_is_exact():
     rng = np.random.default_rng(8)
     k = hidden_markov.STATES
