@@ -2,9 +2,11 @@
 
 Every character n-gram of a word has a vector.  The vectors of a word's
 n-grams are averaged and go through a linear softmax, which gives the chance
-that the word is toxic; a text is clean only if all its distinct words are.  Vectors and softmax are
-trained together, so a misspelt or inflected word that no training text holds
-still shares most of its vectors with the words that it resembles.
+that the word is toxic.  A text's score is that of its most toxic word: one
+insult in a long text counts in full, and words that say nothing don't add up,
+however many there are.  Vectors and softmax are trained together, so a misspelt
+or inflected word that no training text holds still shares most of its vectors
+with the words that it resembles.
 
 Only the text is an input.  The model learns from at most ``LEARN_FROM``
 labelled texts of either class, picked by a hash of their id; with no labelled
@@ -89,9 +91,13 @@ class Model:
         return np.add.reduceat(self.weight[buckets], first[:-1], dtype=np.float64) / np.diff(first) + self.bias
 
     def texts(self, texts: pa.Array) -> np.ndarray:
-        """Chance of each text to hold a toxic word."""
+        """Chance of each text's most toxic word to be toxic; 0 without words."""
         words, codes, first = distinct_words(texts)
-        return 1 - np.exp(_sums(-np.logaddexp(0, self.words(words))[codes], first))
+        out = np.zeros(len(texts))
+        filled = np.flatnonzero(np.diff(first))
+        if len(filled):
+            out[filled] = np.maximum.reduceat(np.exp(-np.logaddexp(0, -self.words(words)))[codes], first[filled])
+        return out
 
 
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:

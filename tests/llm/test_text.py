@@ -112,6 +112,9 @@ def test_toxicity_generalises_to_unseen_spellings(spark):
     fresh = [text(k % 2, ends[4:]) for k in range(200)]
     scores = model.texts(pa.array(fresh))
     assert np.mean((scores >= 0.5) == (np.arange(200) % 2 == 1)) > 0.95
+    unseen = [" ".join(str(rng.randrange(10**7)) for _ in range(20_000)),
+              " ".join("".join(rng.choices("bcdghjkpqvwxyz", k=9)) for _ in range(20_000))]
+    assert (model.texts(pa.array(unseen)) < 0.5).all()  # clean, however long
     out = toxicity.score(spark.createDataFrame(rows_of(ODD), SCHEMA), model)
     assert out.columns == ["doc_id", "text", "n_chars", "hits", "score"]
     assert all(0 <= r["score"] <= 1 for r in out.collect())
