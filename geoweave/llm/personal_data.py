@@ -33,10 +33,21 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
 LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
+#: Length of bank account numbers by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+
+#: What follows the country and check digits; other countries' numbers end where the capitals and digits do.
+IBAN_REST = {country: re.compile(r"(?: ?[A-Z0-9]){%d}(?![A-Za-z0-9])" % (length - 4)) for country, length in IBAN_LENGTHS.items()}
+OTHER_REST = re.compile(r"(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+
 #: A kind's score without context; words that raise it by RAISE when they stand
 #: among the CONTEXT characters before the span.
 START = {"email": 0.9, "ip": 0.7, "card": 0.8, "phone": 0.7, "iban": 0.8, "local_phone": 0.3, "national_id": 0.3}
@@ -84,6 +95,16 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts, cut to their country's length, so that a word or number after them doesn't join in."""
+    end = 0
+    for m in IBAN.finditer(text):
+        rest = IBAN_REST.get(m[0][:2], OTHER_REST).match(text, m.end()) if m.start() >= end else None
+        if rest and passes_mod_97(text[m.start():rest.end()]):
+            end = rest.end()
+            yield m.start(), end
+
+
 def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     """Proposed spans that pass their kind's check."""
     for start, end in _emails(text):
@@ -98,9 +119,8 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text) if "+" in text else ():
         if 9 <= len(_digits(m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if passes_mod_97(m[0]):
-            yield "iban", *m.span()
+    for start, end in _accounts(text):
+        yield "iban", start, end
     for kind, pattern in (("local_phone", LOCAL_PHONE), ("national_id", NATIONAL_ID)):
         for m in pattern.finditer(text):
             yield kind, *m.span()

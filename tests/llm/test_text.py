@@ -233,6 +233,13 @@ def test_context_decides_on_weaker_kinds():
     assert kinds("account GB82 WEST 1234 5698 7654 32") == ["iban"] and kinds("account GB83 WEST 1234 5698 7654 32") == []
 
 
+@pytest.mark.parametrize("after", ["", " BIC COBADEFFXXX", " 12345", ", 7", " GB82 WEST 1234 5698 7654 32"])
+def test_accounts_end_at_their_length(after):
+    number = "DE89 3704 0044 0532 0130 00"  # a published sample number
+    second = " <IBAN>" if "GB82" in after else after
+    assert personal_data.redact(f"account AB12 {number}{after}") == f"account AB12 <IBAN>{second}"
+
+
 def test_redaction_changes_text_and_length(spark):
     texts = ["write to a.b@mail.example.com or +1 (555) 010-0199", "nothing", None, ""]
     out = personal_data.remove_personal_data(spark.createDataFrame(rows_of(texts), SCHEMA))
