@@ -5,9 +5,10 @@ therefore proposes phrases, and one pass over all texts counts exactly those who
 first part (all words but the last) and second part (all but the first) were both
 proposed.  These are the proposals and their negative border: phrases that were
 not proposed although all parts were.  If a phrase of the border turns out to be
-frequent, longer phrases may have been missed; it joins the proposals, and another
-pass counts what that adds, until no failure is left.  The counts are then complete,
-whatever the sample held.
+frequent, longer phrases may have been missed.  It joins the proposals, and another
+pass counts what that adds, until no failure is left.  So that one such pass mostly
+does, it asks only whether the pairs of neighbours in a phrase are proposed.  The
+counts are complete in the end, whatever the sample held.
 
 Which phrases are proposed is kept as one bit per hash value in ``FILTER_BITS``
 bits, so its size doesn't grow with the texts.  Two phrases that share a bit only
@@ -20,7 +21,6 @@ text has no words, a null language is ``und``.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,6 +49,7 @@ class Words:
         raw, rows = flat_bytes(texts)
         raw = LOWER[raw]
         starts, ends, first = find_words(raw, rows, IN_WORD)
+        self.first = first
         words = binary_column(raw, starts, ends).dictionary_encode()
         languages = languages.dictionary_encode()
         self.languages, self.words = languages.dictionary, words.dictionary.cast(pa.large_string())
@@ -93,7 +94,13 @@ class Words:
 
 
 def _hash(values: pa.Array) -> np.ndarray:
-    return pd.util.hash_array(np.array(values.to_pylist(), object), categorize=False) if len(values) else np.zeros(0, np.uint64)
+    """A number for each text, from its bytes and their places."""
+    raw, first = flat_bytes(values)
+    sizes = np.diff(first)
+    powers = np.multiply.accumulate(np.full(sizes.max(initial=0), 0x9E3779B97F4A7C15, np.uint64))
+    weighed = (raw + np.uint64(1)) * powers[np.arange(len(raw)) - np.repeat(first[:-1], sizes)]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(weighed)])
+    return sums[first[1:]] - sums[first[:-1]]
 
 
 class Proposed:
@@ -106,68 +113,80 @@ class Proposed:
         bit = hashes >> np.uint64(64 - FILTER_BITS)
         return (self.bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    def parts_of(self, words: Words, at: np.ndarray, size: int) -> np.ndarray:
-        """Phrases of ``size`` words whose first and second parts are proposed."""
-        known = self.has(words.hash(size - 1))
-        return known[at] & known[at + 1]
+    def holds_parts(self, words: Words, at: np.ndarray, size: int, part: int) -> np.ndarray:
+        """Phrases of ``size`` words of which all stretches of ``part`` words are proposed, or of one less if it is shorter."""
+        part = min(part, size - 1)
+        known = self.has(words.hash(part))
+        return np.logical_and.reduce([known[at + k] for k in range(size - part + 1)])
 
     def with_phrases(self, phrases: DataFrame) -> Proposed:
         """These and the phrases of a table with their hashes in ``code``."""
         bit = F.shiftrightunsigned("code", 64 - FILTER_BITS)
         rows = phrases.groupBy(F.shiftright(bit, 6).alias("at")).agg(
-            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))).alias("bits")).toPandas()
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))).alias("bits")).toArrow()
         bits = self.bits.copy()
-        bits[rows["at"].to_numpy(np.int64)] |= rows["bits"].to_numpy(np.int64).view(np.uint64)
+        bits[rows["at"].to_numpy()] |= rows["bits"].to_numpy().view(np.uint64)
         return Proposed(bits)
 
 
-COUNTED = "lang string, phrase string, words int, code bigint, proposed boolean, n bigint"
-
-
-def _sampled_hashes(texts: DataFrame, longest: int) -> DataFrame:
-    """(code, n): hashes of all phrases in a sample, and how often each occurs."""
+def _sampled_hashes(texts: DataFrame, longest: int, support: int) -> DataFrame:
+    """Hashes (``code``) of the words of a sample, and of longer phrases that occur ``support`` times in it."""
     def compute(batch: pa.RecordBatch) -> dict:
         words = Words(batch.column("text"), batch.column("lang"))
         found = [np.unique(words.hash(size)[words.phrases(size)], return_counts=True) for size in range(1, longest)]
+        found[0] = found[0][0], np.full(len(found[0][0]), support)
         code, n = (np.concatenate(part) for part in zip(*found))
         return {"code": code.view(np.int64), "n": n}
 
     compute.reads = ("lang",)
-    return map_text(texts, "text", compute, "code bigint, n bigint", []).groupBy("code").agg(F.sum("n").alias("n"))
+    return map_text(texts, "text", compute, "code bigint, n bigint", []).groupBy("code").agg(F.sum("n").alias("n")).filter(
+        F.col("n") >= support)
 
 
-def _counted(texts: DataFrame, longest: int, proposed: Proposed, before: Proposed | None) -> DataFrame:
-    """Exact counts of the phrases whose parts are proposed, without those that ``before`` had counted.
+def _counted(texts: DataFrame, longest: int, passes: list[tuple[Proposed, int]]) -> DataFrame:
+    """(lang, phrase, n): exact counts of the phrases whose parts the last of ``passes`` has, and none before it had.
 
-    The first pass counts all single words as well, and under the empty phrase
+    A pass is what it took as proposed, and the size of the parts that it asked
+    for.  The first one counts all single words as well, and under the empty phrase
     how many words each language has.
     """
-    sent = texts.sparkSession.sparkContext.broadcast((proposed, before))
+    sent = texts.sparkSession.sparkContext.broadcast(passes)
 
     def compute(batch: pa.RecordBatch) -> dict:
-        proposed, before = sent.value
+        *before, (proposed, part) = sent.value
         words = Words(batch.column("text"), batch.column("lang"))
-        parts = []
-        if before is None:
+        found = []
+        if not before:
             n = np.bincount(words.language, minlength=len(words.languages))
-            parts.append((words.languages, pa.array([""] * len(n)), np.zeros(len(n)), np.zeros(len(n), np.int64), np.ones(len(n), bool), n))
-        for size in range(1 if before is None else 2, longest + 1):
+            found.append((words.languages, pa.array([""] * len(n), pa.large_string()), n))
+        for size in range(2 if before else 1, longest + 1):
             at = words.phrases(size)
             if size > 1:
-                at = at[proposed.parts_of(words, at, size)]
-                if before is not None:
-                    at = at[~before.parts_of(words, at, size)]
+                at = at[proposed.holds_parts(words, at, size, part)]
+                for known, asked in before:
+                    at = at[~known.holds_parts(words, at, size, asked)]
             at, n = words.count(at, size)
-            code = words.hash(size)[at]
-            parts.append((words.languages.take(pa.array(words.language[at])), words.written(at, size), np.full(len(at), size),
-                          code.view(np.int64), proposed.has(code), n))
-        return dict(zip(("lang", "phrase", "words", "code", "proposed", "n"), (
-            pa.concat_arrays([c.cast(pa.large_string()) for c in part]) if isinstance(part[0], pa.Array) else np.concatenate(part)
-            for part in zip(*parts))))
+            found.append((words.languages.take(pa.array(words.language[at])), words.written(at, size), n))
+        languages, phrases, n = zip(*found)
+        return {"lang": pa.concat_arrays(languages), "phrase": pa.concat_arrays(phrases), "n": np.concatenate(n)}
 
     compute.reads = ("lang",)
-    return map_text(texts, "text", compute, COUNTED, []).groupBy("lang", "phrase").agg(
-        F.max("words").alias("words"), F.max("code").alias("code"), F.max("proposed").alias("proposed"), F.sum("n").alias("n"))
+    return map_text(texts, "text", compute, "lang string, phrase string, n bigint", []).groupBy("lang", "phrase").agg(
+        F.sum("n").alias("n"))
+
+
+def _with_hashes(phrases: DataFrame, proposed: Proposed) -> DataFrame:
+    """Add the number of words, their hash, and whether the phrase was proposed."""
+    sent = phrases.sparkSession.sparkContext.broadcast(proposed)
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        words = Words(batch.column("phrase"), batch.column("lang"))
+        sizes, code = np.diff(words.first), np.zeros(batch.num_rows, np.uint64)
+        for size in np.unique(sizes[sizes > 0]):
+            code[sizes == size] = words.hash(size)[words.first[:-1][sizes == size]]
+        return {"words": sizes, "code": code.view(np.int64), "proposed": sent.value.has(code)}
+
+    return map_text(phrases, "phrase", compute, "words int, code bigint, proposed boolean", ["lang", "phrase", "n"])
 
 
 def frequent_phrases(documents: DataFrame, *, text: str = "text", language: str = "lang", longest: int = 4,
@@ -178,18 +197,19 @@ def frequent_phrases(documents: DataFrame, *, text: str = "text", language: str
     """
     texts = documents.select(F.col(text).alias("text"), F.coalesce(F.col(language).cast("string"), F.lit("und")).alias("lang"))
     likely = max(2, int(sample * support / 2))
-    seen, proposed = None, Proposed().with_phrases(
-        _sampled_hashes(texts.sample(sample, seed=0), longest).filter(F.col("n") >= likely))
-    passes = []
+    proposed = Proposed().with_phrases(_sampled_hashes(texts.sample(sample, seed=0), longest, likely))
+    passes, results = [(proposed, longest)], []
     while True:
-        counted = _counted(texts, longest, proposed, seen)
-        passes.append(stored(counted.filter((F.col("n") >= support) | (F.col("words") == 0)), "phrases"))
-        failures = passes[-1].filter(~F.col("proposed") & (F.col("words") < longest))
+        counted = _counted(texts, longest, passes).filter((F.col("n") >= support) | (F.col("phrase") == ""))
+        results.append(stored(_with_hashes(counted, proposed), "phrases"))
+        # Phrases that later passes count need no more than known pairs.
+        failures = results[-1].filter(~F.col("proposed") & F.col("words").between(1, 2 if results[1:] else longest - 1))
         if failures.isEmpty():
             break
-        seen, proposed = proposed, proposed.with_phrases(failures)
-    found = passes[0]
-    for more in passes[1:]:
+        proposed = proposed.with_phrases(failures)
+        passes.append((proposed, 2))
+    found = results[0]
+    for more in results[1:]:
         found = found.unionByName(more)
     return found.select("lang", "phrase", "words", "n")
 

@@ -35,7 +35,7 @@ from geoweave.session import stored
 from geoweave.sources.tables import read_table
 
 #: Bytes of text aligned at once.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 #: Tokens from one starting place to the next.
 STRIDE = 512
@@ -211,8 +211,8 @@ def weigh_links(links: DataFrame, column: str) -> DataFrame:
     ``count_sum`` adds up how often the corpus holds each link; ``n_best`` counts
     the links that no other link of the same b outnumbers.
     """
-    counts = link_counts(links, column).toPandas().sort_values("link")
-    link, n = counts["link"].to_numpy(np.int64), counts["n"].to_numpy(np.int64)
+    counts = link_counts(links, column).toArrow().sort_by("link")
+    link, n = counts["link"].to_numpy(), counts["n"].to_numpy()
     of_b, b = np.unique(link & 0xFFFFFFFF, return_inverse=True)
     highest = np.zeros(len(of_b), np.int64)
     np.maximum.at(highest, b, n)

@@ -93,7 +93,8 @@ def _encode_stretches(tokenizer: Tokenizer, parts: pa.Array, apart: np.ndarray)
 class Known:
     """Ids of the stretches that a worker met lately: rare words cost far more to encode than to find again."""
 
-    MOST = 1_000_000
+    #: Bytes of stretches and ids after which a worker starts anew.
+    MOST = 48_000_000
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
@@ -101,7 +102,7 @@ class Known:
 
     def look_up(self, parts: pa.Array, apart: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A flat array of ids; where each part's begin in it, and how many they are."""
-        if len(self.parts) > self.MOST:
+        if self.parts.nbytes + self.flat.nbytes > self.MOST:
             self.__init__(self.tokenizer)
         at = pc.fill_null(pc.index_in(parts, self.parts), -1).to_numpy().astype(np.int64)
         new = at < 0
