@@ -12,7 +12,8 @@ counts are complete in the end, whatever the sample held.
 
 Which phrases are proposed is kept as one bit per hash value in ``FILTER_BITS``
 bits, so its size doesn't grow with the texts.  Two phrases that share a bit only
-make a pass count more; what is counted is told apart by its words.
+make a pass count more; what is counted is told apart by its words.  Far larger
+texts are counted faster with a larger table.
 
 Phrases lie within a piece of text without punctuation marks or line ends.  A null
 text has no words, a null language is ``und``.
@@ -23,6 +24,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,11 +32,14 @@ from geoweave.llm.arrays import LOWER, binary_column, find_words, flat_bytes, ma
 from geoweave.session import stored
 from geoweave.sources.tables import read_table
 
+#: Bytes of text counted at once.
+SLICE_BYTES = 3_000_000
+
 #: Share of the texts that proposes phrases.
 SAMPLE = 1 / 8
 
-#: Size of the table of proposed phrases, as a power of two: 16 MB.
-FILTER_BITS = 27
+#: Size of the table of proposed phrases, as a power of two: 4 MB.
+FILTER_BITS = 25
 
 BREAKS = np.zeros(256, bool)
 BREAKS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -139,19 +144,17 @@ def _sampled_hashes(texts: DataFrame, longest: int, support: int) -> DataFrame:
         return {"code": code.view(np.int64), "n": n}
 
     compute.reads = ("lang",)
-    return map_text(texts, "text", compute, "code bigint, n bigint", []).groupBy("code").agg(F.sum("n").alias("n")).filter(
+    return map_text(texts, "text", compute, "code bigint, n bigint", [], SLICE_BYTES).groupBy("code").agg(F.sum("n").alias("n")).filter(
         F.col("n") >= support)
 
 
-def _counted(texts: DataFrame, longest: int, passes: list[tuple[Proposed, int]]) -> DataFrame:
-    """(lang, phrase, n): exact counts of the phrases whose parts the last of ``passes`` has, and none before it had.
+def _counted(texts: DataFrame, longest: int, sent: Broadcast[list[tuple[Proposed, int]]]) -> DataFrame:
+    """(lang, phrase, n): exact counts of the phrases whose parts the last of the passes sent has, and none before it had.
 
     A pass is what it took as proposed, and the size of the parts that it asked
     for.  The first one counts all single words as well, and under the empty phrase
     how many words each language has.
     """
-    sent = texts.sparkSession.sparkContext.broadcast(passes)
-
     def compute(batch: pa.RecordBatch) -> dict:
         *before, (proposed, part) = sent.value
         words = Words(batch.column("text"), batch.column("lang"))
@@ -171,20 +174,19 @@ def _counted(texts: DataFrame, longest: int, passes: list[tuple[Proposed, int]])
         return {"lang": pa.concat_arrays(languages), "phrase": pa.concat_arrays(phrases), "n": np.concatenate(n)}
 
     compute.reads = ("lang",)
-    return map_text(texts, "text", compute, "lang string, phrase string, n bigint", []).groupBy("lang", "phrase").agg(
-        F.sum("n").alias("n"))
-
+    # Each slice has a phrase once, and few phrases lie in many slices: adding up before the shuffle would cost more than it saves.
+    counts = map_text(texts, "text", compute, "lang string, phrase string, n bigint", [], SLICE_BYTES)
+    return counts.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
-def _with_hashes(phrases: DataFrame, proposed: Proposed) -> DataFrame:
-    """Add the number of words, their hash, and whether the phrase was proposed."""
-    sent = phrases.sparkSession.sparkContext.broadcast(proposed)
 
+def _with_hashes(phrases: DataFrame, sent: Broadcast[list[tuple[Proposed, int]]]) -> DataFrame:
+    """Add the number of words, their hash, and whether the last pass had the phrase as proposed."""
     def compute(batch: pa.RecordBatch) -> dict:
         words = Words(batch.column("phrase"), batch.column("lang"))
         sizes, code = np.diff(words.first), np.zeros(batch.num_rows, np.uint64)
         for size in np.unique(sizes[sizes > 0]):
             code[sizes == size] = words.hash(size)[words.first[:-1][sizes == size]]
-        return {"words": sizes, "code": code.view(np.int64), "proposed": sent.value.has(code)}
+        return {"words": sizes, "code": code.view(np.int64), "proposed": sent.value[-1][0].has(code)}
 
     return map_text(phrases, "phrase", compute, "words int, code bigint, proposed boolean", ["lang", "phrase", "n"])
 
@@ -200,8 +202,10 @@ def frequent_phrases(documents: DataFrame, *, text: str = "text", language: str
     proposed = Proposed().with_phrases(_sampled_hashes(texts.sample(sample, seed=0), longest, likely))
     passes, results = [(proposed, longest)], []
     while True:
-        counted = _counted(texts, longest, passes).filter((F.col("n") >= support) | (F.col("phrase") == ""))
-        results.append(stored(_with_hashes(counted, proposed), "phrases"))
+        sent = documents.sparkSession.sparkContext.broadcast(passes)
+        counted = _counted(texts, longest, sent).filter((F.col("n") >= support) | (F.col("phrase") == ""))
+        results.append(stored(_with_hashes(counted, sent), "phrases"))
+        sent.unpersist()
         # Phrases that later passes count need no more than known pairs.
         failures = results[-1].filter(~F.col("proposed") & F.col("words").between(1, 2 if results[1:] else longest - 1))
         if failures.isEmpty():
