@@ -1,11 +1,8 @@
 """The region within a distance of a polygon, arcs drawn as chords.
 
-The region is the union of the polygon, a band of half-width ``r`` around each
-ring edge, and a fan at each corner that fills the gap between the bands of
-its two edges; fan corners lie on the circle of radius ``r``.  Every piece of
-an outline is cut where it meets the others, and kept if no other part of the
-region lies on its outer side.  What is kept joins into rings, so overlapping
-offsets count once and holes shrink or close.
+The region is the union of the polygon, a band of width ``r`` on the outer side of
+each edge, and a fan at each outward corner that fills the gap between the bands of
+its two edges; fan corners lie on the circle of radius ``r``.
 """
 
 from __future__ import annotations
@@ -14,81 +11,59 @@ import math
 
 import numpy as np
 
-from geoweave.functions.edges import BLOCK, Edges, closed_rings, cross, inside, polygons, ring_area, split_all
+from geoweave.functions.edges import Edges, closed_rings, inside, polygons, ring_area
+from geoweave.functions.unions import union
 
-# Corners lie on a grid of this many radii.
-GRID = 2.0 ** -36
+# Steps of the grid that corners lie on, to a radius or to the width of the polygon, whichever is more.
+GRID_STEPS = 2.0 ** 36
 
 
-def outlines(rings: list[np.ndarray], r: float, quad_segs: int) -> list[np.ndarray]:
-    """Counter-clockwise convex outlines (open point sequences) of all bands and fans."""
+def _closed(corners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return corners, np.roll(corners, -1)
+
+
+def bands_and_fans(ring: np.ndarray, r: float, quad_segs: int) -> list[np.ndarray]:
+    """Counter-clockwise corners of all bands and fans of a ring that has the surface on its left."""
+    ring = ring[:-1][ring[1:] != ring[:-1]]
+    if not len(ring):
+        return []
+    following = np.roll(ring, -1)
+    way = following - ring
+    outwards = way / np.abs(way) * -1j * r
+    turns = np.angle(outwards * np.conj(np.roll(outwards, 1)))
     out = []
-    for ring in rings:
-        ring = ring[:-1][ring[1:] != ring[:-1]]
-        if not len(ring):
-            continue
-        if len(ring) == 1:
-            out.append(ring[0] + r * np.exp(1j * np.arange(4 * quad_segs) * (math.pi / 2 / quad_segs)))
-            continue
-        following = np.roll(ring, -1)
-        way = following - ring
-        left = way / np.abs(way) * 1j * r
-        # A band has its edge's ends among its corners, as the fans beside it do.
-        out += [np.array([a, a - n, b - n, b, b + n, a + n]) for a, b, n in zip(ring, following, left)]
-        for v, n0, n1 in zip(ring, np.roll(left, 1), left):
-            turn = float(np.angle(n1 * np.conj(n0)))
-            steps = max(1, math.ceil(abs(turn) / (math.pi / 2 / quad_segs) - 1e-9))
-            arc = np.exp(1j * turn * np.arange(1, steps) / steps)
-            if turn > 0:
-                out.append(np.concatenate([[v, v - n0], v - n0 * arc, [v - n1]]))
-            elif turn < 0:
-                out.append(np.concatenate([[v, v + n1], (v + n0 * arc)[::-1], [v + n0]]))
+    for a, b, n0, n1, turn in zip(ring, following, np.roll(outwards, 1), outwards, turns.tolist()):
+        if turn > 0:
+            steps = max(1, math.ceil(turn / (math.pi / 2 / quad_segs) - 1e-9))
+            out.append(np.concatenate([[a, a + n0], a + n0 * np.exp(1j * turn * np.arange(1, steps) / steps), [a + n1]]))
+        out.append(np.array([a, a + n1, b + n1, b]))
     return out
 
 
-def _in_others(points: np.ndarray, owner: np.ndarray, shapes: Edges, starts: np.ndarray) -> np.ndarray:
-    """Points strictly inside a convex outline other than their own."""
-    (x0, x1), (y0, y1) = [(np.minimum.reduceat(f(shapes.p), starts), np.maximum.reduceat(f(shapes.p), starts))
-                          for f in (np.real, np.imag)]
-    size = np.diff(np.append(starts, len(shapes)))
-    out = np.zeros(len(points), bool)
-    step = max(1, BLOCK // 16 // len(starts))
-    for s in range(0, len(points), step):
-        z, own = points[s:s + step, None], owner[s:s + step, None]
-        i, k = np.nonzero((x0 < z.real) & (z.real < x1) & (y0 < z.imag) & (z.imag < y1) & (own != np.arange(len(starts))))
-        if not len(i):
-            continue
-        first = np.cumsum(size[k]) - size[k]
-        edge = np.arange(size[k].sum()) - np.repeat(first - starts[k], size[k])
-        left = cross(shapes.q[edge] - shapes.p[edge], np.repeat(points[s + i], size[k]) - shapes.p[edge]) > 0
-        out[s + i[np.logical_and.reduceat(left, first)]] = True
-    return out
+def _is_hole(k: int, rings: list[np.ndarray]) -> bool:
+    """Ring ``k`` lies inside an odd number of the others."""
+    others = [ring for n, ring in enumerate(rings) if n != k]
+    if not others:
+        return False
+    p, q = (np.concatenate([ring[end] for ring in others]) for end in (slice(None, -1), slice(1, None)))
+    return bool(inside((rings[k][:1] + rings[k][1:2]) / 2, Edges(p, q, np.zeros(len(p), int)))[0])
 
 
 def buffer(rings: list[np.ndarray], r: float = 2.0, quad_segs: int = 4) -> tuple[float, list[list[np.ndarray]]]:
     """(area, polygons) of the region within ``r`` of a polygon.
 
-    ``rings`` are its closed rings as complex numbers, shell first.  The work
-    is done near the origin, so that far coordinates lose no precision.
+    ``rings`` are its closed rings as complex numbers, in any direction.
     """
-    origin = rings[0][0]
-    rings = [ring - origin for ring in rings]
-    parts = outlines(rings, r, quad_segs)
-    size = np.array([len(part) for part in parts])
-    # Corners that differ by rounding only become one.
-    corners = np.round(np.concatenate(parts) / (r * GRID)) * (r * GRID)
-    starts = np.cumsum(size) - size
-    after = np.arange(1, len(corners) + 1)
-    after[starts + size - 1] = starts
-    shapes = Edges(corners, corners[after], np.repeat(np.arange(len(parts)), size))
-    cut = split_all(shapes)
-    ends = np.unique(np.stack([cut.p, cut.q], axis=1), axis=0, return_index=True)[1]
-    p, q, owner = cut.p[ends], cut.q[ends], shapes.part[cut.edge[ends]]
-    way = q - p
-    beside = (p + q) / 2 - 1j * way * np.minimum(1e-3, 1e-8 * r / np.abs(way))
-    surface = Edges(np.concatenate([ring[:-1] for ring in rings]), np.concatenate([ring[1:] for ring in rings]),
-                    np.zeros(sum(len(ring) - 1 for ring in rings), int))
-    open_side = np.nonzero(~inside(beside, surface))[0]
-    open_side = open_side[~_in_others(beside[open_side], owner[open_side], shapes, starts)]
-    found = closed_rings(p[open_side], q[open_side])
-    return sum(map(ring_area, found)), [[ring + origin for ring in rings] for rings in polygons(found)]
+    rings = [ring if (ring_area(ring) < 0) == _is_hole(k, rings) else ring[::-1] for k, ring in enumerate(rings)]
+    points = np.concatenate(rings)
+    if (points == points[0]).all():  # a polygon pressed into a point
+        corners = points[0] + r * np.exp(1j * np.arange(4 * quad_segs) * (math.pi / 2 / quad_segs))
+        ring = np.append(corners, corners[0])
+        return ring_area(ring), [[ring]]
+    origin = points[0]
+    step = 2.0 ** np.ceil(np.log2(max(r, np.abs((points - origin).view(float)).max()))) / GRID_STEPS
+    parts = [part for ring in rings for part in bands_and_fans(ring - origin, r, quad_segs)]
+    surface = np.concatenate([ring[:-1] for ring in rings]), np.concatenate([ring[1:] for ring in rings])
+    surfaces = [_closed(np.round(part / step)) for part in parts] + [tuple(np.round((end - origin) / step) for end in surface)]
+    found = closed_rings(*union(surfaces))
+    return sum(map(ring_area, found)) * step ** 2, [[ring * step + origin for ring in rings] for rings in polygons(found)]

@@ -21,8 +21,8 @@ from pyspark.sql.functions import arrow_udf, col
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from geoweave.functions.edges import (Edges, Meetings, Pieces, chains, closed_rings, covered_by, inside, meetings,
-                                      polygons, ring_area, split)
+from geoweave.functions.edges import (Edges, Meetings, OpenRing, Pieces, chains, closed_rings, covered_by, cross, inside,
+                                      meetings, polygons, ring_area, snapped, split)
 from geoweave.functions.geometry import GEOM_DDL
 from geoweave.functions.shape_arrays import Shapes, shape_column
 
@@ -116,15 +116,41 @@ def with_line_line(df: DataFrame, g1: str = "geom1", g2: str = "geom2") -> DataF
 # ---------------------------------------------------------------- polygon-polygon
 
 
+def _common_rings(a: Edges, b: Edges, cut_a: Pieces, cut_b: Pieces) -> tuple[bool, list[np.ndarray]]:
+    """(pieces inside either surface exist, closed rings around the common region) of two surfaces cut at their meetings."""
+    in_b, in_a = covered_by(cut_a, b), covered_by(cut_b, a)
+    keep_a = in_b | cut_a.same_way
+    return bool(in_b.any() or in_a.any()), closed_rings(np.concatenate([cut_a.p[keep_a], cut_b.p[in_a]]),
+                                                        np.concatenate([cut_a.q[keep_a], cut_b.q[in_a]]))
+
+
+def _area(e: Edges) -> float:
+    """Area left of the edges around a surface."""
+    return float(cross(e.p - e.p[0], e.q - e.p[0]).sum()) / 2
+
+
 def intersect_surfaces(a: Edges, b: Edges, lines: np.ndarray):
-    """(nonempty, area, geometry) of the common region of two surfaces."""
+    """(nonempty, area, geometry) of the common region of two surfaces.
+
+    If boundaries run so close that the pieces don't join, or join around more than
+    either surface, both surfaces are first put on a grid fine enough to keep their area.
+    """
     m = meetings(a, b)
     cut_a, cut_b = split(a, m.i, m), split(b, m.j, m)
-    in_b, in_a = covered_by(cut_a, b), covered_by(cut_b, a)
-    keep_a = in_b | cut_a.same_way
-    rings = closed_rings(np.concatenate([cut_a.p[keep_a], cut_b.p[in_a]]), np.concatenate([cut_a.q[keep_a], cut_b.q[in_a]]))
-    area = sum(map(ring_area, rings))
-    nonempty = bool(len(m.i) or in_b.any() or in_a.any())
+    largest = min(_area(a), _area(b))
+    try:
+        covered, rings = _common_rings(a, b, cut_a, cut_b)
+        area = sum(map(ring_area, rings))
+        joined = -1e-9 * largest <= area <= (1 + 1e-9) * largest
+    except OpenRing:
+        covered, joined = True, False
+    if not joined:
+        (grid_a, grid_b), step, origin = snapped(a, b)
+        m_grid = meetings(grid_a, grid_b)
+        _, rings = _common_rings(grid_a, grid_b, split(grid_a, m_grid.i, m_grid), split(grid_b, m_grid.j, m_grid))
+        area = sum(map(ring_area, rings)) * step ** 2
+        rings = [ring * step + origin for ring in rings]
+    nonempty = bool(len(m.i) or covered)
     if area > 0:
         found = polygons(rings)
         return nonempty, area, ("POLYGON" if len(found) == 1 else "MULTIPOLYGON", [(2, rings) for rings in found])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from geoweave.functions import edges as edge_sets
 from geoweave.operators import overlay
 from geoweave.plans import zones
 from shapes import HOLE, SQUARE, geometry, line, moved, polygon, run
@@ -96,3 +97,32 @@ def test_tracks_along_slanted_zone_edges():
         ends = [np.array([o[0] + k * dx / 8]) for k in (k0, k1)], [np.array([o[1] + k * dy / 8]) for k in (k0, k1)]
         length, meets = zones.lengths_inside(ends[0][0], ends[1][0], ends[0][1], ends[1][1], np.hstack([ring[:-1], ring[1:]]))
         assert meets[0] and length[0] == pytest.approx((k1 - k0) / 8 * np.hypot(dx, dy))
+
+
+@pytest.mark.parametrize("center", [0, 30 + 20j, 4694791 + 5638507j])
+def test_nearly_equal_polygons_have_their_own_area_in_common(center):
+    """Pairs whose coordinates differ by one to a thousand last places."""
+    rng = np.random.default_rng(int(abs(center)))
+
+    def edges(rings):
+        return edge_sets.Edges(np.concatenate(rings), np.concatenate([np.roll(r, -1) for r in rings]), np.zeros(sum(map(len, rings)), int))
+
+    def beside(z, places):
+        x, y = z.real.copy(), z.imag.copy()
+        return x + rng.integers(-places, places + 1, len(z)) * np.spacing(x) + 1j * (y + rng.integers(-places, places + 1, len(z)) * np.spacing(y))
+
+    for k in range(350):
+        n, places = [4, 5, 10, 20, 50, 100, 200][k % 7], [1, 3, 1000][k % 3]
+        star = rng.uniform(5, 10, n) * np.exp(2j * np.pi * np.arange(n) / n)
+        rings = [star + center, (star / 2)[::-1] + center][:1 + k % 2]
+        a, b = edges(rings), edges([beside(r, places) for r in rings])
+        own = abs(sum(edge_sets.ring_area(np.append(r, r[0])) for r in rings))
+        common = overlay.intersect_surfaces(a, b, np.zeros(len(a), int))
+        assert common[0] and common[1] == pytest.approx(own, rel=1e-9, abs=200 * places * np.spacing(abs(center) + 10))
+        holes = sum(len(p[1]) - 1 for p in common[2][1])
+        assert holes >= k % 2
+
+
+def test_open_boundaries_are_errors():
+    with pytest.raises(edge_sets.OpenRing):
+        edge_sets.closed_rings(np.array([0, 1 + 0j]), np.array([1, 1 + 1j]))

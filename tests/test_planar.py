@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import math
 import random
 
@@ -12,7 +13,8 @@ from hypothesis import strategies as st
 
 from geoweave.functions import planar
 from geoweave.functions.buffers import buffer
-from geoweave.functions.edges import Edges, inside
+from geoweave.functions.edges import Edges, closed_rings, inside, ring_area
+from geoweave.functions.unions import union
 
 GRID = 2.0 ** 24
 
@@ -147,3 +149,26 @@ def test_buffer_of_jagged_polygons_matches_distances():
         distance = np.where(inside(points, shape), 0, np.abs(shape.p + t * way - points[:, None]).min(axis=1))
         found = inside(points, region)
         assert found[distance < 1.95].all() and not found[distance > 2].any()
+
+
+def test_buffer_of_many_vertices_is_quick():
+    """A jagged polygon of 1,000 vertices takes well under the time that comparing all bands with all others would."""
+    rng = np.random.default_rng(3)
+    ring = rng.uniform(5, 10, 1000) * np.exp(2j * np.pi * np.arange(1000) / 1000)
+    start = time.process_time()
+    area, _ = buffer([np.append(ring, ring[0])])
+    assert time.process_time() - start < 5 and np.pi * 7 ** 2 < area < np.pi * 12 ** 2
+
+
+def test_union_of_overlapping_touching_and_holed_surfaces():
+    def square(x, y, size, turned=False):
+        corners = np.array([0, size, size * (1 + 1j), size * 1j]) + complex(x, y)
+        corners = corners[::-1] if turned else corners
+        return corners, np.roll(corners, -1)
+
+    frame = [np.concatenate(ends) for ends in zip(square(0, 0, 10), square(2, 2, 6, turned=True))]
+    for surfaces, area in [([square(0, 0, 4), square(2, 2, 4)], 28), ([square(0, 0, 4), square(4, 0, 4)], 32),
+                           ([frame, square(4, 4, 2)], 68), ([frame, square(2, 2, 6)], 100), ([square(0, 0, 4)] * 60, 16),
+                           ([square(x, 0, 2) for x in range(100)], 202)]:
+        p, q = union(surfaces)
+        assert sum(map(ring_area, closed_rings(p, q))) == area
