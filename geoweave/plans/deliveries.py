@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.operators.rowwise import map_rows
-from geoweave.session import output_dir
+from geoweave.session import complete_folders, output_dir, run_dir
 from geoweave.sources.tables import read_table
 
 # Coordinates closer than this count as equal up to rounding.
@@ -96,7 +96,7 @@ def label_deliveries(baseline: DataFrame, candidate: DataFrame, key: str = "shap
 def reconcile_tables(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Label each shape_key by how candidate_shapes differs from baseline_shapes; the table is stored."""
     labels = label_deliveries(read_table(spark, base, "baseline_shapes"), read_table(spark, base, "candidate_shapes"))
-    path = out or output_dir(spark, "reconcile_labels", base)
+    path = out or run_dir(spark, "reconcile_labels", base)
     labels.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -110,18 +110,7 @@ def reconcile_label_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    return sorted(int(name.split("=", 1)[1]) for name in complete_folders(spark, path, "version="))
 
 
 def merge_by_key(stored: DataFrame, delivery: DataFrame, key: str = "shape_key") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.operators import predicates as P
-from geoweave.session import output_dir
+from geoweave.session import run_dir
 from geoweave.sources.tables import pairs_of, read_table
 
 
@@ -94,6 +94,6 @@ def workload_sweep_report(spark: SparkSession, base: str, out: str | None = None
     """
     pairs = read_table(spark, base, "shape_pairs")
     report = P.hit_counts_by(pairs, ["recipe", "n_vertices"], P.PLAN).select("recipe", "n_vertices", "pairs", "hits")
-    out = out or output_dir(spark, "sweep_report", base)
+    out = out or run_dir(spark, "sweep_report", base)
     report.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
-from geoweave.session import output_dir
+from geoweave.session import run_dir
 from geoweave.sources import generate as GEN
 from geoweave.sources.tables import first_per_key, one_per_key, pairs_of, read_table
 
@@ -69,7 +69,7 @@ def generate_pair_table(spark: SparkSession, base: str, out: str | None = None)
     """
     keys = _keys(spark, base)
     tables = {r: GEN.pair_table(keys, r, SHAPE_N, SHAPE_R) for r in GEN.RECIPES}
-    out = out or output_dir(spark, "pair_tables", base)
+    out = out or run_dir(spark, "pair_tables", base)
     for recipe, df in tables.items():
         df.write.mode("overwrite").parquet(f"{out}/{recipe}")
     tables = {r: spark.read.parquet(f"{out}/{r}") for r in tables}

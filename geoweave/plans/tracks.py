@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
-from geoweave.session import output_dir
+from geoweave.session import run_dir
 from geoweave.sources.tables import read_table
 
 # Width of the time buckets a track's line is assembled from (microseconds).
@@ -35,7 +35,7 @@ def dedupe_track_points(spark: SparkSession, base: str, out: str | None = None)
     The cleaned table is written to ``out``, replacing an earlier one, and read back.
     """
     cleaned = clean_fixes(read_table(spark, base, "track_points"))
-    out = out or output_dir(spark, "track_points_clean", base)
+    out = out or run_dir(spark, "track_points_clean", base)
     cleaned.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

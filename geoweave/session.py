@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +59,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str, source: str = "") -> str:
-    """Default folder for a job's stored output, the same in every session.
+    """Folder of a job's state and outputs, the same in every session.
 
     It lies in the shared folder that ``spark.checkpoint.dir`` names, else in that
     of the session's checkpoints or its warehouse.  Outputs of another ``source``
@@ -70,6 +71,33 @@ def output_dir(spark: SparkSession, name: str, source: str = "") -> str:
     return f"{root.rstrip('/')}/tables/{name}{tag}"
 
 
+def run_dir(spark: SparkSession, name: str, source: str = "") -> str:
+    """A new folder for the output of one run of a job, below its ``output_dir``.
+
+    Results of earlier runs stay readable; ``latest_run`` finds the newest.
+    """
+    now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S.%f")
+    return f"{output_dir(spark, name, source)}/run-{now}-{uuid.uuid4().hex[:8]}"
+
+
+def complete_folders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the folders below ``path`` that start with ``prefix`` and hold a completely written table."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    found = [status.getPath() for status in files.listStatus(folder)]
+    return sorted(p.getName() for p in found if p.getName().startswith(prefix) and files.exists(hadoop.Path(p, "_SUCCESS")))
+
+
+def latest_run(spark: SparkSession, name: str, source: str = "") -> str | None:
+    """The folder of a job's newest complete output, or None."""
+    path = output_dir(spark, name, source)
+    runs = complete_folders(spark, path, "run-")
+    return f"{path}/{runs[-1]}" if runs else None
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder name under the shared checkpoint folder that was never used before."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

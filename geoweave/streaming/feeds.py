@@ -13,6 +13,8 @@ arrive twice count once, and late ones take their place.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +80,10 @@ def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return stored.filter(F.col("outcome") == "rejected").select(*textio.REJECT_COLS).dropDuplicates(["record_id"])
 
 
-def _replace(table: DataFrame, path: str) -> DataFrame:
-    table.write.mode("overwrite").parquet(path)
+def _keep(table: DataFrame, path: str) -> DataFrame:
+    """Store a result table beside those of earlier runs."""
+    path = f"{path}/run-{uuid.uuid4().hex}"
+    table.write.parquet(path)
     return table.sparkSession.read.parquet(path)
 
 
@@ -97,7 +101,7 @@ def stream_track_lines(spark: SparkSession, base: str, out: str | None = None,
 
     run_batches(table_stream(spark, base, "track_points", files_per_batch), handle, f"{root}/checkpoint")
     fixes = _read_batches(f"{root}/fixes", read_table(spark, base, "track_points").limit(0))
-    return _replace(tracks.track_lines(tracks.clean_fixes(fixes)), f"{root}/lines")
+    return _keep(tracks.track_lines(tracks.clean_fixes(fixes)), f"{root}/lines")
 
 
 def stream_zone_point_counts(spark: SparkSession, base: str, out: str | None = None,
@@ -118,4 +122,4 @@ def stream_zone_point_counts(spark: SparkSession, base: str, out: str | None = N
     run_batches(table_stream(spark, base, "track_points", files_per_batch), handle, f"{root}/checkpoint")
     hits = _read_batches(f"{root}/hits", spark.createDataFrame([], "track_id bigint, seq bigint, zone_id bigint"))
     counts = zones.counts_per_zone(hits.select("track_id", "seq", "zone_id").distinct(), zone_table)
-    return _replace(counts, f"{root}/counts")
+    return _keep(counts, f"{root}/counts")
