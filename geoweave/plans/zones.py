@@ -13,6 +13,7 @@ same plan with a shuffle join on zone_id instead of the broadcast.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from geoweave.functions import geometry as G
 from geoweave.functions import vector
 from geoweave.functions.edges import Edges, covered_by, inside, meetings, split
+from geoweave.functions.nearest import Polygons
 from geoweave.plans.tracks import CHUNK_MICROS, located_fixes
-from geoweave.sources.tables import read_table
+from geoweave.session import stored
+from geoweave.sources.tables import read_table, spread
 
 # Side of the grid cells zones are indexed on (plan-view units).
 CELL = 2.0
@@ -210,3 +213,62 @@ def zone_track_lengths(spark: SparkSession, base: str) -> DataFrame:
     segs = track_segments(located_fixes(read_table(spark, base, "track_points")))
     parts = segments_in_zones(segs, zones).filter("meets")
     return parts.groupBy("zone_id", "track_id").agg(F.sum("length").alias("length"))
+
+
+# ---------------------------------------------------------------- nearest zones
+
+
+def _zone_blocks(zones: DataFrame, most: int) -> Iterator[Polygons]:
+    """The zones in blocks of at most ``most`` vertices, or one zone, each ready to be searched."""
+    edges, ids, size = [], [], 0
+    for row in zones.select("zone_id", "geom").toLocalIterator():
+        own = _edges_of(row["geom"])
+        if size and size + len(own) > most:
+            yield _polygons(edges, ids)
+            edges, ids, size = [], [], 0
+        edges.append(own)
+        ids.append(np.full(len(own), row["zone_id"], np.int64))
+        size += len(own)
+    if size:
+        yield _polygons(edges, ids)
+
+
+def _polygons(edges: list[np.ndarray], ids: list[np.ndarray]) -> Polygons:
+    x1, y1, x2, y2 = np.concatenate(edges).T
+    return Polygons(x1 + 1j * y1, x2 + 1j * y2, np.concatenate(ids))
+
+
+def nearest_of(fixes: DataFrame, zones: DataFrame, most: int = MAX_ZONE_VERTICES) -> DataFrame:
+    """(track_id, seq, zone_id, distance): the nearest zone to every fix, the smallest id among equals.
+
+    The distance is 0 in or on a zone; inside a hole it is that to the hole's edge.
+    The feed is not shuffled: each worker searches all zones for its own fixes.  If
+    the zones have more than ``most`` vertices they come in blocks, and every fix
+    carries the nearest so far from one block to the next.  Without zones there are
+    no rows.
+    """
+    found = fixes.select("track_id", "seq", "x", "y", F.lit(None).cast("bigint").alias("zone_id"), F.lit(float("inf")).alias("distance"))
+    searched = 0
+    for block in _zone_blocks(zones, most):
+        sent = fixes.sparkSession.sparkContext.broadcast(block)
+
+        def search(batches, sent=sent):
+            for batch in batches:
+                x, y, before, least = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("x", "y", "zone_id", "distance"))
+                ids, distance = sent.value.nearest(x + 1j * y)
+                before = np.where(np.isinf(least), np.iinfo(np.int64).max, before).astype(np.int64)
+                ids = np.where(distance < least, ids, np.where(distance == least, np.minimum(ids, before), before))
+                yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("track_id", "seq", "x", "y")], pa.array(ids),
+                                                  pa.array(np.minimum(distance, least))], names=batch.schema.names)
+
+        if searched:
+            found = stored(found, "nearest-zones")  # one block at a time in the workers' memory
+        found = found.mapInArrow(search, found.schema)
+        searched += 1
+    return found.filter(F.col("zone_id").isNotNull()).select("track_id", "seq", "zone_id", "distance")
+
+
+def nearest_zones(spark: SparkSession, base: str) -> DataFrame:
+    """The nearest zone to every located fix, with its distance."""
+    fixes = located_fixes(read_table(spark, base, "track_points"))
+    return nearest_of(spread(fixes), read_table(spark, base, "zones"))
