@@ -9,11 +9,14 @@ entry of a leaf has its own distance to the pivot above.  A query opens pages
 best first and, by the triangle inequality, skips entries that can't reach its
 results so far, mostly before their distance is computed.
 
-Every row is indexed.  Vectors that are null or hold a null, infinite or
-undefined component take no part, nor do those with components of 2^22 or more,
-whose products wouldn't be exact; shorter vectors end in zeros.  Equal vectors are
-one entry with many ids.  Ties go to the smaller id; a query's own id is never
-among its results.
+Vectors that are null or hold a null, infinite or undefined component take no part;
+shorter vectors end in zeros.  Equal vectors are one entry with many ids.  Ties go to
+the smaller id; a query's own id is never among its results.
+
+Trees hold the vectors whose products fit into 64 bits.  Longer ones are compared
+with every query beside them: a product in floating point, with a bound on its error,
+leaves few pairs to be multiplied exactly.  A score beyond 64 bits is given as the
+largest or smallest number of 64 bits.
 """
 
 from __future__ import annotations
@@ -37,21 +40,61 @@ SCALE, NEAREST = 256, 5
 TREE, PAGE, BLOCK = 16_384, 512, 5_000
 
 
+#: Squared length of the longest vector in a tree: no product of two such vectors passes 64 bits.
+LONGEST = 2.0 ** 62
+
+
 def rounded(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Integer vectors of the rows that take part, and these rows' numbers."""
+    """Vectors of the rows that take part, rounded down to multiples of 1 / SCALE, and these rows' numbers."""
     flat = column.flatten()
     sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(sizes)
     values = pc.fill_null(flat.cast(pa.float64()), np.nan).to_numpy(zero_copy_only=False)
-    with np.errstate(invalid="ignore"):
-        wrong = np.concatenate([[0], np.cumsum(~(np.abs(values) < 1 << 22))])
+    wrong = np.concatenate([[0], np.cumsum(~np.isfinite(values))])
     good = np.flatnonzero((wrong[ends] == wrong[ends - sizes]) & column.is_valid().to_numpy(zero_copy_only=False))
-    out = np.zeros((len(good), int(sizes.max(initial=0))), np.int64)
+    with np.errstate(invalid="ignore", over="ignore"):
+        values = np.where(np.abs(values) < 2 ** 52, np.floor(values * SCALE) / SCALE, values)
+    out = np.zeros((len(good), int(sizes.max(initial=0))))
     for row, k in enumerate(good.tolist()):
-        out[row, :sizes[k]] = np.floor(values[ends[k] - sizes[k]:ends[k]] * SCALE)
+        out[row, :sizes[k]] = values[ends[k] - sizes[k]:ends[k]]
     return out, good
 
 
+def fits(vectors: np.ndarray) -> np.ndarray:
+    """Vectors that a tree can hold."""
+    with np.errstate(over="ignore"):
+        return ((vectors * SCALE) ** 2).sum(axis=1) < LONGEST
+
+
+def whole(vectors: np.ndarray) -> np.ndarray:
+    return (vectors * SCALE).astype(np.int64)
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> int:
+    """The exact product of two vectors of multiples of 1 / SCALE, in integers."""
+    (x, y) = ([int(v) * SCALE if abs(v) >= 2 ** 52 else int(v * SCALE) for v in vector.tolist()] for vector in (a, b))
+    return sum(v * w for v, w in zip(x, y))
+
+
+def compare(own: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, count: int) -> Iterator[tuple[int, int, int]]:
+    """(query's id, id, score) of the ``count`` best vectors for each query, whatever their size."""
+    width = min(queries.shape[1], vectors.shape[1])
+    queries, vectors = queries[:, :width], vectors[:, :width]
+    if not len(vectors) or not len(queries):
+        return
+    queries_by, vectors_by = (np.maximum(np.abs(v).max(axis=1, initial=0), np.finfo(float).tiny) for v in (queries, vectors))
+    # Scaled to lengths near one, products can't overflow.
+    scaled = vectors / vectors_by.max()
+    error = 4 * (width + 2) * np.finfo(float).eps * np.sqrt(width) * np.linalg.norm(scaled, axis=1) + 1e-300
+    for name, query, by in zip(own.tolist(), queries, queries_by.tolist()):
+        about = scaled @ (query / by)
+        about[ids == name] = -np.inf
+        least = np.partition(about - error, -count)[-count] if len(about) > count else -np.inf
+        close = np.flatnonzero((about + error >= least) & (ids != name))
+        best = sorted((-_product(query, vectors[k]), int(ids[k])) for k in close.tolist())[:count]
+        yield from ((name, found, max(-(1 << 63), min((1 << 63) - 1, -score))) for score, found in best)
+
+
 @dataclass
 class Node:
     """A page: pivots or vectors, with radii (0 in a leaf), distances to the pivot above, and pages below."""
@@ -157,9 +200,13 @@ def _searcher(sent, count: int):
                 vectors, good = rounded(part.column("v"))
                 if not len(good) or not vectors.shape[1]:
                     continue
-                tree = Tree(part.column("id").to_numpy()[good], vectors)
-                rows = [(own, vec, score) for own, query in zip(ids.tolist(), queries)
-                        for score, vec in tree.search(own, query, count)]
+                names, small, asked = part.column("id").to_numpy()[good], fits(vectors), fits(queries)
+                rows = [*compare(ids, queries, names[~small], vectors[~small], count),
+                        *compare(ids[~asked], queries[~asked], names[small], vectors[small], count)]
+                if small.any():
+                    tree = Tree(names[small], whole(vectors[small]))
+                    rows += [(own, vec, score) for own, query in zip(ids[asked].tolist(), whole(queries[asked]))
+                             for score, vec in tree.search(own, query, count)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
                                                      names=["query_id", "vec_id", "score"])

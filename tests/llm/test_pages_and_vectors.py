@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+from fractions import Fraction
 from hashlib import sha256
 
 import numpy as np
@@ -67,6 +69,23 @@ def test_nearest_match_brute_force(spark, monkeypatch, page):
     assert metric_tree.nearest(df.limit(0), df).count() == metric_tree.nearest(df, df.limit(0)).count() == 0
 
 
+def test_long_vectors_match_integer_products(spark):
+    """Components of millions and far beyond, beside ordinary ones; scores past 64 bits end there."""
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(0, 1, (300, 8)) * rng.choice([1, 5e6, 3e8, 1e13], (300, 1), p=[0.6, 0.2, 0.1, 0.1])
+    vectors[7], vectors[20] = 6_000_000.25, 1e300
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    got = metric_tree.nearest(df.repartition(3), df.filter("vec_id % 10 = 0")).collect()
+    whole = [[math.floor(Fraction(x) * 256) for x in v] for v in vectors.tolist()]
+    for query in range(0, 300, 10):
+        scores = [(-sum(a * b for a, b in zip(whole[query], v)), i) for i, v in enumerate(whole) if i != query]
+        capped = sorted((max(-(2 ** 63 - 1), min(2 ** 63, s)), i) for s, i in scores)[:5]
+        own = sorted((r["rank"], r["vec_id"], r["score"]) for r in got if r["query_id"] == query)
+        assert [r[2] for r in own] == [-s for s, _ in capped]
+        if all(s > -(2 ** 63 - 1) for s, _ in capped):
+            assert [r[1] for r in own] == [i for _, i in capped]
+
+
 def test_archives_round_trip(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(warc, "BLOCK", 3)
     rng = random.Random(10)
