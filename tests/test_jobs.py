@@ -89,7 +89,7 @@ def test_clash_pairs_match_brute_force(spark, data_dir):
     want = set()
     for a, b in itertools.combinations(sorted(fps, key=lambda r: r["id"]), 2):
         if a["z0"] <= b["z1"] and b["z0"] <= a["z1"] and vector.surfaces_intersect(
-                clashes._edges(a["geom"]), clashes._edges(b["geom"])):
+                zones._edges_of(a["geom"]), zones._edges_of(b["geom"])):
             want.add((a["id"], b["id"]))
     assert got == want
 
