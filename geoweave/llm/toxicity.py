@@ -1,17 +1,17 @@
 """Score texts for toxicity from the character n-grams of their words.
 
-Every character n-gram of a word has a vector.  The vectors of a word's
-n-grams are averaged and go through a linear softmax, which gives the chance
-that the word is toxic.  A text's score is that of its most toxic word: one
-insult in a long text counts in full, and words that say nothing don't add up,
-however many there are.  Vectors and softmax are trained together, so a misspelt
-or inflected word that no training text holds still shares most of its vectors
-with the words that it resembles.
+Every character n-gram has a vector, and a word the average of its n-grams' vectors.
+A text is the average of its distinct words' vectors, each weighed by how telling the
+word is, which its vector says too: a few insults stand out from a long text, while
+words that say nothing hardly count, however many there are.  The text's vector goes
+through a linear softmax.  Vectors, weights and softmax are trained together, so a
+misspelt or inflected word that no training text holds still shares most of its
+vectors with the words that it resembles.
 
 Only the text is an input.  The model learns from at most ``LEARN_FROM``
 labelled texts of either class, picked by a hash of their id; with no labelled
 text of one class it has nothing to tell apart and scores the share of label 1.
-A null or empty text has no toxic word and gets the lowest score.
+A null or empty text has no words and gets the low score that texts start from.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoweave.llm.arrays import LOWER, binary_column, crc32_mod, find_words, flat_bytes, map_text, spans_of
@@ -35,6 +35,10 @@ BUCKETS = 1 << 18
 WIDTH = 8
 STEPS = 40
 
+#: Chance with which labels are taken to be wrong.  A model that is sure of them would also be sure of words that
+#: merely resemble an insult.
+DOUBT = 0.07
+
 IN_WORD = np.zeros(256, bool)
 IN_WORD[48:58] = IN_WORD[97:123] = IN_WORD[128:] = True
 
@@ -75,31 +79,6 @@ def ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(buckets)[order], np.searchsorted(owner[order], np.arange(len(words) + 1))
 
 
-@dataclass
-class Model:
-    """What remains of a trained model for scoring: the softmax is linear, so the
-    average of vectors can be replaced by the average of their products with it."""
-
-    weight: np.ndarray  # per bucket
-    bias: float
-
-    def words(self, words: pa.Array) -> np.ndarray:
-        """Log odds of each word to be toxic."""
-        buckets, first = ngrams(words)
-        if not len(words):
-            return np.zeros(0)
-        return np.add.reduceat(self.weight[buckets], first[:-1], dtype=np.float64) / np.diff(first) + self.bias
-
-    def texts(self, texts: pa.Array) -> np.ndarray:
-        """Chance of each text's most toxic word to be toxic; 0 without words."""
-        words, codes, first = distinct_words(texts)
-        out = np.zeros(len(texts))
-        filled = np.flatnonzero(np.diff(first))
-        if len(filled):
-            out[filled] = np.maximum.reduceat(np.exp(-np.logaddexp(0, -self.words(words)))[codes], first[filled])
-        return out
-
-
 def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of the values of each row; an empty row gives 0."""
     out = np.zeros(len(first) - 1)
@@ -109,48 +88,85 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
+def _of_words(values: np.ndarray, buckets: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Average over the n-grams of each word."""
+    return np.add.reduceat(values[buckets], first[:-1], dtype=np.float64) / np.diff(first) if len(first) > 1 else np.zeros(0)
+
+
+def _telling(weights: np.ndarray) -> np.ndarray:
+    return np.exp(np.clip(weights, -30, 30))
+
+
+@dataclass
+class Model:
+    """What remains of a trained model for scoring: both softmax and weights are linear in a
+    vector, so products with the n-grams' vectors can be averaged in place of the vectors."""
+
+    toxic: np.ndarray  # per bucket
+    telling: np.ndarray
+    bias: float
+
+    def texts(self, texts: pa.Array) -> np.ndarray:
+        """Chance of each text to be toxic."""
+        words, codes, first = distinct_words(texts)
+        buckets, starts = ngrams(words)
+        weight = _telling(_of_words(self.telling, buckets, starts))
+        total = _sums((weight * _of_words(self.toxic, buckets, starts))[codes], first)
+        return np.exp(-np.logaddexp(0, -(total / np.maximum(_sums(weight[codes], first), 1e-30) + self.bias)))
+
+
 def train(texts: list[str], labels: list[int], steps: int = STEPS, seed: int = 0) -> Model:
-    """Fit n-gram vectors and softmax by gradient steps over all texts (Adagrad)."""
+    """Fit n-gram vectors, weights and softmax by gradient steps over all texts (Adagrad)."""
     y = np.array(labels, float)
     if not len(y) or y.min() == y.max():
         share = float(y.mean()) if len(y) else 0.0
-        return Model(np.zeros(BUCKETS, np.float32), -30.0 if share == 0 else 30.0)
+        return Model(np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, np.float32), -30.0 if share == 0 else 30.0)
     words, codes, first = distinct_words(pa.array(texts, pa.large_string()))
     buckets, starts = ngrams(words)
     used, buckets = np.unique(buckets, return_inverse=True)
     counts = np.diff(starts)
-    word_of = np.repeat(np.arange(len(words)), counts)
-    share = 1.0 / counts
+    word_of, text_of = np.repeat(np.arange(len(words)), counts), np.repeat(np.arange(len(y)), np.diff(first))
+
+    def by_word(values: np.ndarray) -> np.ndarray:
+        return np.bincount(codes, values, len(words))
+
+    def by_bucket(values: np.ndarray) -> np.ndarray:
+        return np.bincount(buckets, (values / counts)[word_of], len(used))
+
     rng = np.random.default_rng(seed)
-    vectors = rng.normal(0, 0.1, (len(used), WIDTH)).astype(np.float32)
-    softmax, bias = rng.normal(0, 1, WIDTH), -6.0
-    seen = [np.full(vectors.shape, 1e-8, np.float32), np.full(WIDTH, 1e-8), 1e-8]
+    vectors = rng.normal(0, 0.05, (len(used), WIDTH)).astype(np.float32)
+    softmax = rng.normal(0, 1, WIDTH)
+    telling, bias = softmax.copy(), np.array(-2.0)
+    seen = [np.full(np.shape(x), 1e-10, np.float32) for x in (vectors, softmax, telling, bias)]
     weight_of_text = np.where(y == 1, 0.5 / y.sum(), 0.5 / (1 - y).sum())
+    target = DOUBT + (1 - 2 * DOUBT) * y
     for _ in range(steps):
-        flat = (vectors @ softmax)[buckets]
-        log_odds = np.add.reduceat(flat, starts[:-1]) * share + bias
-        clean = np.minimum(_sums(-np.logaddexp(0, log_odds)[codes], first), -1e-9)
-        # Slope of the log loss by the log of the chance that a text is clean.
-        slope = weight_of_text * np.where(y == 1, np.exp(clean) / -np.expm1(clean), -1.0)
-        by_word = np.bincount(codes, np.repeat(slope, np.diff(first)), len(words))
-        by_word *= -1 / (1 + np.exp(-log_odds))
-        by_bucket = np.bincount(buckets, (by_word * share)[word_of], len(used))
-        for k, gradient in enumerate((np.outer(by_bucket, softmax), by_bucket @ vectors, by_word.sum())):
-            seen[k] += gradient ** 2
-            step = 0.3 * gradient / np.sqrt(seen[k])
-            if k == 0:
-                vectors -= step
-            elif k == 1:
-                softmax = softmax - step
-            else:
-                bias -= step
-    weight = np.zeros(BUCKETS, np.float32)
-    weight[used] = vectors @ softmax
-    return Model(weight, float(bias))
-
-
-#: Longest text, in characters, that the model learns from; scoring has no limit.
-LEARN_CHARS = 200_000
+        toxic = _of_words(vectors @ softmax, buckets, starts)
+        weight = _telling(_of_words(vectors @ telling, buckets, starts))
+        total = np.maximum(_sums(weight[codes], first), 1e-30)
+        average = _sums((weight * toxic)[codes], first) / total
+        slope = weight_of_text * (1 / (1 + np.exp(-(average + bias))) - target)
+        per_word = (slope / total)[text_of]
+        by_toxic = by_bucket(by_word(per_word) * weight)
+        by_telling = by_bucket(weight * (by_word(per_word) * toxic - by_word(per_word * average[text_of])))
+        gradients = (np.outer(by_toxic, softmax) + np.outer(by_telling, telling), by_toxic @ vectors, by_telling @ vectors, slope.sum())
+        for values, gradient, past in zip((vectors, softmax, telling, bias), gradients, seen):
+            past += gradient ** 2
+            values -= 0.2 * gradient / np.sqrt(past)
+    model = Model(np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, np.float32), float(bias))
+    model.toxic[used], model.telling[used] = vectors @ softmax, vectors @ telling
+    return model
+
+
+#: Of a text of more characters, the model learns from so many of its distinct words, picked by hash.  Scoring has no limit.
+LEARN_CHARS, LEARN_WORDS = 200_000, 20_000
+
+
+def _bounded(text: Column) -> Column:
+    """A text to learn from; which words it has is all that matters."""
+    hashed = F.transform(F.array_distinct(F.split(text, r"\s+")), lambda w: F.struct(F.xxhash64(w).alias("h"), F.substring(w, 1, 100).alias("w")))
+    some = F.array_join(F.transform(F.slice(F.array_sort(hashed), 1, LEARN_WORDS), lambda x: x["w"]), " ")
+    return F.when(F.length(text) > LEARN_CHARS, some).otherwise(text)
 
 
 def fit(documents: DataFrame, labels: DataFrame, *, text: str = "text", key: str = "doc_id", label: str = "toxic",
@@ -161,8 +177,7 @@ def fit(documents: DataFrame, labels: DataFrame, *, text: str = "text", key: str
     """
     known = labels.filter(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("key")).agg(
         F.max(label).cast("int").alias("label"))
-    texts = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).filter(
-        F.length("text") <= LEARN_CHARS)
+    texts = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     # First the ids alone, so that only the texts of the sample travel.
     there = known.join(texts.select("key"), "key", "left_semi")
     sample = [r for value in (0, 1) for r in
@@ -171,7 +186,7 @@ def fit(documents: DataFrame, labels: DataFrame, *, text: str = "text", key: str
         return train([], [])
     picked = documents.sparkSession.createDataFrame(sample, there.schema)
     rows = texts.join(F.broadcast(picked), "key").groupBy("key").agg(
-        F.first("text").alias("text"), F.first("label").alias("label")).collect()
+        F.first("text").alias("text"), F.first("label").alias("label")).withColumn("text", _bounded(F.col("text"))).collect()
     rows.sort(key=lambda r: r["key"])
     return train([r["text"] for r in rows], [r["label"] for r in rows])
 

@@ -199,8 +199,10 @@ def look_up(keys: DataFrame, parts: list[tuple[bytes, str]], *, key: str = "key"
         if archive:
             archive.close()
 
-    # In the order of the index, a task finds most keys in the block it has open.
-    ordered = keys.select(key).distinct().repartitionByRange(key).sortWithinPartitions(key)
+    # In the order of the index, a task finds most keys in the block it has open.  Keys are small and records are not,
+    # so there are as many tasks as the keys' table has parts, not as many as the keys would fill.
+    tasks = max(keys.rdd.getNumPartitions(), keys.sparkSession.sparkContext.defaultParallelism)
+    ordered = keys.select(key).distinct().repartitionByRange(tasks, key).sortWithinPartitions(key)
     return ordered.mapInArrow(read, "page_id bigint, url string, record_type string, payload binary, payload_bytes bigint, "
                                     "payload_digest string, refers_to bigint")
 

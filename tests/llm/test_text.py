@@ -10,6 +10,7 @@ import math
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -94,6 +95,18 @@ def test_longest_match_counts_words(spark):
     assert decontaminate.find_passages(df, bench).first()["longest"] == 23
 
 
+def test_held_out_labels_of_stored_documents(spark):
+    """Most toxic texts are found and few others, by a model that has not seen their labels."""
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    got = toxicity.toxicity_scores(spark, base)
+    rows = got.join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id").filter("held_out and toxic is not null").collect()
+    assert got.count() == spark.read.parquet(f"{base}/documents.parquet").count()
+    assert all(r["predicted"] == (r["score"] >= 0.5) for r in rows)
+    assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0) for r in got.collect())
+    found = [np.mean([r["predicted"] for r in rows if r["toxic"] == label]) for label in (0, 1)]
+    assert found[0] < 0.03 and found[1] >= 0.9
+
+
 def test_toxicity_generalises_to_unseen_spellings(spark):
     rng = random.Random(2)
     plain = ["".join(rng.choices("aeioulmnrst", k=rng.randrange(2, 8))) for _ in range(400)]
@@ -114,7 +127,11 @@ def test_toxicity_generalises_to_unseen_spellings(spark):
     assert np.mean((scores >= 0.5) == (np.arange(200) % 2 == 1)) > 0.95
     unseen = [" ".join(str(rng.randrange(10**7)) for _ in range(20_000)),
               " ".join("".join(rng.choices("bcdghjkpqvwxyz", k=9)) for _ in range(20_000))]
+    code = "for key, value in table.items():\n    if value is None or key in seen:\n        raise ValueError(f'no {key}')\n"
+    unseen += [code, code * 3000, " ".join(f"{n}\t{n * n}\n" for n in range(20_000))]
     assert (model.texts(pa.array(unseen)) < 0.5).all()  # clean, however long
+    insult = " ".join([*rng.choices(plain, k=20_000), "grufflek", "zwobbits"])
+    assert model.texts(pa.array([insult]))[0] >= 0.5  # two words among many
     out = toxicity.score(spark.createDataFrame(rows_of(ODD), SCHEMA), model)
     assert out.columns == ["doc_id", "text", "n_chars", "hits", "score"]
     assert all(0 <= r["score"] <= 1 for r in out.collect())
