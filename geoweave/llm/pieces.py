@@ -226,13 +226,24 @@ def load(path: str) -> Pieces:
     return Pieces(path)
 
 
-def encode(documents: DataFrame, model: str, *, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """Add ``ids``, the ids of each text with begin and end; ``model`` is a path that every executor has."""
+def encode(documents: DataFrame, model: str, *, text: str = "text", keep: list[str] | None = None, decoded: bool = False) -> DataFrame:
+    """Add ``ids``, the ids of each text with begin and end; ``model`` is a path that every executor has.
+
+    With ``decoded`` also that column: the text that ``decode`` makes of the ids.
+    """
     def compute(batch: pa.RecordBatch) -> dict:
         ids, first = load(model).encode(batch.column(text))
-        return {"ids": pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int32)))}
+        made = {"ids": pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int32)))}
+        return made | {"decoded": _texts(*load(model).decode(ids, first))} if decoded else made
+
+    return map_text(documents, text, compute, "ids array<int>" + ", decoded string" * decoded,
+                    documents.columns if keep is None else keep, SLICE_BYTES)
+
 
-    return map_text(documents, text, compute, "ids array<int>", documents.columns if keep is None else keep, SLICE_BYTES)
+def _texts(raw: np.ndarray, rows: np.ndarray) -> pa.Array:
+    """UTF-8 bytes as a column of texts; bytes that form no character become U+FFFD."""
+    raw = raw.tobytes()
+    return pa.array([raw[a:b].decode(errors="replace") for a, b in zip(rows[:-1].tolist(), rows[1:].tolist())], pa.string())
 
 
 def decode(tokens: DataFrame, model: str, *, ids: str = "ids") -> DataFrame:
@@ -244,10 +255,8 @@ def decode(tokens: DataFrame, model: str, *, ids: str = "ids") -> DataFrame:
         for batch in batches:
             lists = pc.fill_null(batch.column(ids), [])
             first = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-            raw, rows = load(model).decode(lists.flatten().to_numpy().astype(np.int64), first)
-            raw = raw.tobytes()
-            texts = [raw[a:b].decode(errors="replace") for a, b in zip(rows[:-1].tolist(), rows[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(texts, pa.string())],
+            texts = _texts(*load(model).decode(lists.flatten().to_numpy().astype(np.int64), first))
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], texts],
                                              names=schema.names)
 
     return tokens.select(*kept).mapInArrow(run, schema)

@@ -34,8 +34,8 @@ from geoweave.llm.arrays import flat_bytes, map_text, spans_of
 from geoweave.session import stored
 from geoweave.sources.tables import read_table
 
-#: Bytes of text aligned at once.
-SLICE_BYTES = 1_000_000
+#: Bytes of text aligned at once, and rows of links weighed at once.
+SLICE_BYTES, ROWS = 500_000, 500
 
 #: Tokens from one starting place to the next.
 STRIDE = 512
@@ -222,12 +222,14 @@ def weigh_links(links: DataFrame, column: str) -> DataFrame:
     def run(batches):
         link, n, best = sent.value
         for batch in batches:
-            lists = pc.fill_null(batch.column(column), [])
-            at = np.searchsorted(link, lists.flatten().to_numpy())
-            first = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
-            sums = [np.diff(np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)])[first]) for values in (best, n)]
-            yield pa.RecordBatch.from_arrays([*[batch.column(f.name) for f in kept], *map(pa.array, sums)],
-                                             names=[*[f.name for f in kept], "n_best", "count_sum"])
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                lists = pc.fill_null(part.column(column), [])
+                at = np.searchsorted(link, lists.flatten().to_numpy())
+                first = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())])
+                sums = [np.diff(np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)])[first]) for values in (best, n)]
+                yield pa.RecordBatch.from_arrays([*[part.column(f.name) for f in kept], *map(pa.array, sums)],
+                                                 names=[*[f.name for f in kept], "n_best", "count_sum"])
 
     schema = links.select(*[f.name for f in kept]).schema.add("n_best", "long").add("count_sum", "long")
     return links.mapInArrow(run, schema)

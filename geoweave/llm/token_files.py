@@ -94,7 +94,7 @@ class Known:
     """Ids of the stretches that a worker met lately: rare words cost far more to encode than to find again."""
 
     #: Bytes of stretches and ids after which a worker starts anew.
-    MOST = 48_000_000
+    MOST = 16_000_000
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
