@@ -37,8 +37,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Turn texts into token ids, and these back into the texts that they stand for: (doc_id, ids, decoded)."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL)
-    return pieces.decode(pieces.encode(docs, model, keep=["doc_id"]), model)
+    return pieces.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL), keep=["doc_id"], decoded=True)
 
 
 STAGES = [
