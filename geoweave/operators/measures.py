@@ -53,8 +53,8 @@ def longest_line(g1, g2):
     """
     if g1 is None or g2 is None or not g1["parts"] or not g2["parts"]:
         return None
-    v1 = [(v["x"], v["y"]) for p in g1["parts"] for r in p["rings"] for v in r]
-    v2 = [(v["x"], v["y"]) for p in g2["parts"] for r in p["rings"] for v in r]
+    # A vertex farthest from any point is a corner of its hull, so the others need no comparison.
+    v1, v2 = (planar.hull_corners([(v["x"], v["y"]) for p in g["parts"] for r in p["rings"] for v in r]) for g in (g1, g2))
     a, b = np.array(v1), np.array(v2)
     d2 = (a[:, None, 0] - b[None, :, 0]) ** 2 + (a[:, None, 1] - b[None, :, 1]) ** 2
     top = d2.max()
