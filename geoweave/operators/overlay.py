@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from geoweave.functions.edges import (Edges, Meetings, OpenRing, Pieces, chains, closed_rings, covered_by, cross, inside,
-                                      meetings, polygons, ring_area, snapped, split)
+                                      meetings, polygons, ring_area, snapped, split, split_all)
 from geoweave.functions.geometry import GEOM_DDL
 from geoweave.functions.shape_arrays import Shapes, shape_column
 
@@ -82,13 +82,22 @@ def with_line_clip(df: DataFrame, line: str, surface: str) -> DataFrame:
 # ---------------------------------------------------------------- line-line
 
 
+def once(p: np.ndarray, q: np.ndarray) -> Pieces:
+    """Stretches p-q cut where they meet, those that lie on each other only once."""
+    cut = split_all(Edges(p, q, np.zeros(len(p), int)))
+    first = np.sort(np.unique(np.sort([cut.p, cut.q], axis=0), axis=1, return_index=True)[1])
+    return Pieces(cut.edge[first], cut.p[first], cut.q[first], cut.on[first], cut.same_way[first])
+
+
 def common_line(m: Meetings, first: Pieces, second: Pieces, lines: np.ndarray):
     """(points, shared length, geometry) of what two lines, cut at their meetings, have in common."""
     p, q = first.p[first.on], first.q[first.on]
     shared = np.concatenate([p, q, second.p[second.on], second.q[second.on]])
     points = np.unique(m.lo[m.lo == m.hi])
     points = points[~np.isin(points, shared)]
-    runs = chains(p, q, lines[first.edge[first.on]])
+    single = once(p, q)
+    p, q = single.p, single.q
+    runs = chains(p, q, lines[first.edge[first.on]][single.edge])
     parts = [(0, [points[k:k + 1]]) for k in range(len(points))] + [(1, [r]) for r in runs]
     if len(points) and not runs:
         kind = "POINT" if len(points) == 1 else "MULTIPOINT"
@@ -108,7 +117,8 @@ def with_line_line(df: DataFrame, g1: str = "geom1", g2: str = "geom2") -> DataF
     """Intersection of two lines; adds points, shared_length and geom.
 
     ``points`` counts the distinct meeting points off shared stretches,
-    ``shared_length`` is the length of the first line that lies on the second.
+    ``shared_length`` is the length of the stretches that both run along, each
+    counted once however often a line runs over it.
     """
     return _with_results(df, g1, g2, "points int, shared_length double", intersect_lines)
 

@@ -35,6 +35,12 @@ def test_lines(spark):
     assert got[4]["geom"]["kind"] == "LINESTRING" and got[4]["geom"]["parts"] == [] and got[5]["geom"] is None
 
 
+def test_lines_that_double_back_share_each_stretch_once(spark):
+    back, half, straight = line((0, 0), (10, 0), (0, 0)), line((0, 0), (10, 0), (5, 0), (5, 5)), line((-5, 0), (20, 0))
+    got = run(spark, overlay.with_line_line, [(back, straight), (straight, back), (half, straight), (straight, half), (back, half), (half, back)])
+    assert [(r["points"], r["shared_length"]) for r in got] == [(0, 10)] * 6
+
+
 def test_polygons(spark):
     holed = polygon(SQUARE, HOLE)
     got = run(spark, overlay.with_polygon_overlay, [
