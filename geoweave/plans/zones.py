@@ -12,6 +12,7 @@ same plan with a shuffle join on zone_id instead of the broadcast.
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -66,8 +67,11 @@ def _edges_of(g) -> np.ndarray:
     return vector.ring_edges(rings)
 
 
-def _checked_index(zones: DataFrame, cell: float) -> DataFrame:
-    index = zone_index(zones, cell)
+def _checked_index(zones: DataFrame, cell: float, levels: int = 0) -> DataFrame:
+    """The index for cells of this size (``level`` 0), and of twice the size and so on up to ``levels``."""
+    index = zone_index(zones, cell).withColumn("level", F.lit(0))
+    for level in range(1, levels + 1):
+        index = index.unionByName(zone_index(zones, cell * 2 ** level).withColumn("level", F.lit(level)))
     if index.count() <= MAX_INDEX_ROWS:
         return F.broadcast(index)
     return index
@@ -178,15 +182,31 @@ def lengths_inside(x1, y1, x2, y2, polygon: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def segments_in_zones(segs: DataFrame, zones: DataFrame, cell: float = CELL) -> DataFrame:
-    """(zone_id, track_id, length, meets) per segment and candidate zone."""
+    """(zone_id, track_id, length, meets) per segment and candidate zone.
+
+    Segments look for zones in cells about as wide as themselves, so a long one is
+    listed in a few cells only.
+    """
     spark = segs.sparkSession
     edges = _zone_edges(zones)
     bc = spark.sparkContext.broadcast(edges) if edges is not None else None
-    c = segs.select("*", F.floor(F.least("x1", "x2") / cell).alias("sx0"), F.floor(F.greatest("x1", "x2") / cell).alias("sx1"),
-                    F.floor(F.least("y1", "y2") / cell).alias("sy0"), F.floor(F.greatest("y1", "y2") / cell).alias("sy1"))
+    box = G.bbox(F.col("geom"))
+    area = zones.select(box.alias("b")).agg(*[f(f"b.{c}").alias(c) for f, c in (
+        (F.min, "minx"), (F.min, "miny"), (F.max, "maxx"), (F.max, "maxy"))]).first()
+    if area["minx"] is None:
+        return spark.createDataFrame([], "zone_id bigint, track_id bigint, length double, meets boolean")
+    levels = max(0, math.ceil(math.log2(max(area["maxx"] - area["minx"], area["maxy"] - area["miny"], cell) / cell)))
+    (x0, x1), (y0, y1) = [(F.least(f"{c}1", f"{c}2"), F.greatest(f"{c}1", f"{c}2")) for c in "xy"]
+    near = segs.filter((x0 <= area["maxx"]) & (x1 >= area["minx"]) & (y0 <= area["maxy"]) & (y1 >= area["miny"]))
+    level = F.least(F.lit(levels), F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(x1 - x0, y1 - y0) / cell)))).cast("int")
+    c = near.withColumn("level", level).withColumn("side", cell * F.pow(F.lit(2.0), "level"))
+    c = c.select("*", F.floor(F.greatest(x0, F.lit(area["minx"])) / F.col("side")).alias("sx0"),
+                 F.floor(F.least(x1, F.lit(area["maxx"])) / F.col("side")).alias("sx1"),
+                 F.floor(F.greatest(y0, F.lit(area["miny"])) / F.col("side")).alias("sy0"),
+                 F.floor(F.least(y1, F.lit(area["maxy"])) / F.col("side")).alias("sy1"))
     c = c.select("*", F.explode(F.sequence("sx0", "sx1")).alias("cx"))
     c = c.select("*", F.explode(F.sequence("sy0", "sy1")).alias("cy"))
-    cand = c.join(_checked_index(zones, cell), ["cx", "cy"])
+    cand = c.join(_checked_index(zones, cell, levels), ["level", "cx", "cy"])
     # A segment and a zone meet in every cell both cover; keep the first such cell only.
     cand = cand.filter((F.col("cx") == F.greatest("sx0", "zcx0")) & (F.col("cy") == F.greatest("sy0", "zcy0")))
     cand = cand.select("zone_id", "track_id", "x1", "y1", "x2", "y2")

@@ -83,6 +83,18 @@ def test_track_lengths_in_a_square_zone(spark):
     assert got == {1: pytest.approx(10.0), 2: 0.0, 4: 0.0}
 
 
+def test_long_segments_are_listed_in_few_cells(spark):
+    """A segment 20,000 units wide and high, and one that passes all zones by."""
+    segs = spark.createDataFrame([(1, -10000.0, -10000.0, 10000.0, 10000.0), (2, -9000.0, 200.0, 9000.0, 100.0), (3, 2.0, 2.0, 3.0, 2.0)],
+                                 "track_id bigint, x1 double, y1 double, x2 double, y2 double")
+    squares = [(k, _poly([(x + 20 * k, y + 20 * k) for x, y in SQUARE])) for k in range(-2, 3)]
+    zone = spark.createDataFrame(squares, f"zone_id bigint, geom {GEOM_DDL}")
+    found = zones.segments_in_zones(segs, zone).filter("meets").collect()
+    got = {(r["zone_id"], r["track_id"]): r["length"] for r in found}
+    assert got == {(k, 1): pytest.approx(10 * 2 ** 0.5) for k in range(-2, 3)} | {(0, 3): 1.0} and len(found) == 6
+    assert zones.segments_in_zones(segs, zone.limit(0)).count() == 0
+
+
 def test_clash_pairs_match_brute_force(spark, data_dir):
     got = {(r["id_a"], r["id_b"]) for r in clashes.footprint_clash_pairs(spark, data_dir).collect()}
     fps = [r for r in clashes.prisms(read_table(spark, data_dir, "footprints")).collect()]
