@@ -6,6 +6,12 @@ from geoweave.functions.geometry import GEOM_DDL
 
 SQUARE = [(0, 0), (10, 0), (10, 10), (0, 10), (0, 0)]
 HOLE = [(2, 2), (4, 2), (4, 4), (2, 4), (2, 2)]
+# Two units off this outline, boundaries cross so nearly in parallel that each cut makes a new crossing; in steps of 2^-24.
+CREEPING = [(x / 2 ** 24, y / 2 ** 24) for x, y in [
+    (12189903, 156901581), (39733208, 188183937), (-19789262, 168357161), (25333413, 226232669), (-101089398, -17425450),
+    (-82822819, -42196029), (-46573305, -26713343), (-51073060, 26821925), (-7784126, -18502925), (-2878016, 6739917),
+    (-16798782, 44049584), (6215648, 43466655), (10058402, 58847415), (23110683, 69492065), (56795034, 76965874),
+    (15066741, 101740176), (12189903, 156901581)]]
 
 
 def geometry(kind, *parts):

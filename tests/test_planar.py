@@ -15,6 +15,7 @@ from geoweave.functions import planar
 from geoweave.functions.buffers import buffer
 from geoweave.functions.edges import Edges, closed_rings, inside, ring_area
 from geoweave.functions.unions import union
+from shapes import CREEPING
 
 GRID = 2.0 ** 24
 
@@ -151,6 +152,12 @@ def test_buffer_of_jagged_polygons_matches_distances():
         assert found[distance < 1.95].all() and not found[distance > 2].any()
 
 
+def test_buffer_with_boundaries_that_cross_nearly_in_parallel():
+    """A turned copy, whose corners round differently, has a region of the same area."""
+    ring = _complex(CREEPING)
+    assert buffer([ring])[0] == pytest.approx(buffer([ring * np.exp(0.2j)])[0], abs=1e-7)
+
+
 def test_buffer_of_many_vertices_is_quick():
     """A jagged polygon of 1,000 vertices takes well under the time that comparing all bands with all others would."""
     rng = np.random.default_rng(3)
