@@ -10,8 +10,8 @@ import pytest
 
 from geoweave.functions.geometry import GEOM_DDL
 from geoweave.operators import measures
-from geoweave.plans import footprints, intersects, layers
-from shapes import HOLE, SQUARE, geometry, line, moved, polygon
+from geoweave.plans import derive, footprints, intersects, layers
+from shapes import CREEPING, HOLE, SQUARE, geometry, line, moved, polygon
 from test_layer_values import rings, star, unit
 
 PAIRS = f"pair_id bigint, recipe string, n_vertices int, geom1 {GEOM_DDL}, geom2 {GEOM_DDL}"
@@ -51,6 +51,13 @@ def test_hits_per_recipe_in_plan_view_or_in_space(spark, pairs_dir):
     assert got == {"poly_poly": 1, "ls_ls": 1, "ls_ls_3d": 1}
 
 
+def test_buffer_areas_where_boundaries_cross_nearly_in_parallel(spark, scratch_dir):
+    rows = [(1, "poly_poly", 16, polygon(CREEPING), None), (2, "poly_poly", 4, polygon(SQUARE), None)]
+    spark.createDataFrame(rows, PAIRS).write.parquet(f"{scratch_dir}/shape_pairs.parquet")
+    got = {r["n_vertices"]: (r["pairs"], r["buffer_area"]) for r in derive.workload_buffer_poly(spark, scratch_dir).collect()}
+    assert got == {16: (1, pytest.approx(140.169612, abs=1e-5)), 4: (1, pytest.approx(192.245870, abs=1e-5))}
+
+
 def test_polygons_from_vertex_rows(spark, scratch_dir):
     """Open and closed rings, repeated rows, a hole, and outlines that give no polygon."""
     def rows(outline, ring, points):
