@@ -39,6 +39,12 @@ def test_generated_polygons_and_points(spark, pairs_dir):
         assert rings(points[k]) == [[tuple(math.floor((unit(k, axis, i) * 16 - 8) * 2 ** 24 + 0.5) / 2 ** 24 for axis in ("px", "py"))] for i in range(10)]
 
 
+def test_pair_tables_are_built_by_several_tasks(spark, pairs_dir):
+    """Even a few keys, which fit into one task, are dealt out: each task writes its own files."""
+    layers.generate_pair_table(spark, pairs_dir, f"{pairs_dir}/out")
+    assert len(spark.read.parquet(f"{pairs_dir}/out/ls_tin").inputFiles()) > 1
+
+
 def test_snapping_rounds_every_coordinate(spark, pairs_dir):
     got = {r["pair_id"]: r for r in layers.snap_layer(spark, pairs_dir).collect()}
     assert len(got) == 7 and got[5]["geom2"] is None
