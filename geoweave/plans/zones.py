@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import geometry as G
 from geoweave.functions import vector
-from geoweave.functions.edges import Edges, covered_by, inside, meetings, split
+from geoweave.functions.edges import Edges, inside_own, level_pairs, meetings_own, split
 from geoweave.functions.nearest import Polygons
 from geoweave.plans.tracks import CHUNK_MICROS, located_fixes
 from geoweave.session import stored
@@ -170,14 +170,29 @@ def track_segments(fixes: DataFrame) -> DataFrame:
 
 def lengths_inside(x1, y1, x2, y2, polygon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Length of each segment inside or on a polygon (all its ring edges), and whether the two meet at all."""
+    return lengths_inside_own(x1, y1, x2, y2, [polygon], np.zeros(len(x1), int))
+
+
+def lengths_inside_own(x1, y1, x2, y2, polygons: list[np.ndarray], own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``lengths_inside``, for segments that each have a polygon of their own: number ``own`` of the list.
+
+    All polygons are handled at once, as a batch often has few segments for each.
+    """
     segments = Edges(x1 + 1j * y1, x2 + 1j * y2, np.arange(len(x1)))
-    surface = Edges(polygon[:, 0] + 1j * polygon[:, 1], polygon[:, 2] + 1j * polygon[:, 3], np.zeros(len(polygon), int))
-    met = meetings(segments, surface)
-    cut = split(segments, met.i, met)
-    kept = cut.on | covered_by(cut, surface)
-    length = np.bincount(cut.edge[kept], np.abs(cut.q - cut.p)[kept], minlength=len(segments))
-    meets = inside(segments.p, surface)
-    meets[met.i] = True
+    px, py, qx, qy = np.concatenate([np.zeros((0, 4)), *polygons]).T
+    surfaces = Edges(px + 1j * py, qx + 1j * qy, np.zeros(len(px), int))
+    bounds = np.cumsum([0, *map(len, polygons)])
+    i, j = level_pairs(segments, surfaces, bounds, own)
+    met = meetings_own(segments, surfaces, i, j)
+    meets = inside_own(segments.p, surfaces, i, j)
+    length = np.where(meets, np.abs(segments.q - segments.p), 0.0)
+    # Only segments that meet a boundary are cut.
+    crossing, edge = np.unique(met.i, return_inverse=True)
+    cut = split(Edges(segments.p[crossing], segments.q[crossing], crossing), edge, met)
+    middles = (cut.p + cut.q) / 2
+    kept = cut.on | inside_own(middles, surfaces, *level_pairs(Edges(middles, middles, cut.edge), surfaces, bounds, own[crossing[cut.edge]]))
+    length[crossing] = np.bincount(cut.edge[kept], np.abs(cut.q - cut.p)[kept], minlength=len(crossing))
+    meets[crossing] = True
     return length, meets
 
 
@@ -217,10 +232,11 @@ def segments_in_zones(segs: DataFrame, zones: DataFrame, cell: float = CELL) ->
     def run(batches):
         for b in batches:
             cols = [b.column(k).to_numpy(zero_copy_only=False) for k in ("x1", "y1", "x2", "y2")]
-            length = np.zeros(b.num_rows)
-            meets = np.zeros(b.num_rows, dtype=bool)
+            own, polygons = np.zeros(b.num_rows, int), []
             for _, rows, e in _by_zone(b, bc, geom_col):
-                length[rows], meets[rows] = lengths_inside(*(c[rows] for c in cols), e)
+                own[rows] = len(polygons)
+                polygons.append(e)
+            length, meets = lengths_inside_own(*cols, polygons, own)
             yield pa.RecordBatch.from_arrays([b.column("zone_id"), b.column("track_id"), pa.array(length),
                                               pa.array(meets)], schema=schema)
 

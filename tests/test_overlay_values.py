@@ -132,3 +132,13 @@ def test_nearly_equal_polygons_have_their_own_area_in_common(center):
 def test_open_boundaries_are_errors():
     with pytest.raises(edge_sets.OpenRing):
         edge_sets.closed_rings(np.array([0, 1 + 0j]), np.array([1, 1 + 1j]))
+
+
+def test_segments_in_zones_of_their_own():
+    """Each segment is measured in its own polygon only, also where others lie on it."""
+    rings = [np.array(SQUARE, float), np.array(moved(SQUARE, 5, 0), float), np.array([(0, 0), (20, 0), (0, 20), (0, 0)], float)]
+    polygons = [np.hstack([r[:-1], r[1:]]) for r in rings]
+    x1, y1, x2, y2 = np.array([(-5, 5, 7, 5), (-5, 5, 7, 5), (0, 0, 10, 0), (15, 15, 15, 15), (1, 1, 1, 1), (0, 20, 20, 0), (1, 1, 4, 5)], float).T
+    length, meets = zones.lengths_inside_own(x1, y1, x2, y2, polygons, np.array([0, 1, 1, 0, 2, 2, 0]))
+    assert length.tolist() == [7, 2, 5, 0, 0, pytest.approx(20 * 2 ** 0.5), 5]
+    assert meets.tolist() == [True, True, True, False, True, True, True]
