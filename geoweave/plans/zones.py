@@ -142,11 +142,13 @@ def track_segments(fixes: DataFrame) -> DataFrame:
 
     Segments inside an hour chunk come from a window over (track, chunk); the
     joins between chunks from a window over the small per-chunk summaries, so
-    no task sorts a whole hot track.  A track of one fix gives one segment of
-    zero length at that fix.
+    no task sorts a whole hot track.  Both read the fixes from one shuffle by
+    chunk, so a chunk is summed up once and not in every task that holds some
+    of its fixes.  A track of one fix gives one segment of zero length at that
+    fix.
     """
     chunked = fixes.select("track_id", "seq", "recorded_at", "x", "y",
-                           F.floor(F.unix_micros("recorded_at") / CHUNK_MICROS).alias("_chunk"))
+                           F.floor(F.unix_micros("recorded_at") / CHUNK_MICROS).alias("_chunk")).repartition("track_id", "_chunk")
     order = F.struct("recorded_at", "seq")
     w = Window.partitionBy("track_id", "_chunk").orderBy("recorded_at", "seq")
     inner = (chunked.select("track_id", F.lag("x").over(w).alias("x1"), F.lag("y").over(w).alias("y1"),
@@ -159,13 +161,10 @@ def track_segments(fixes: DataFrame) -> DataFrame:
     linked = summary.select("track_id", "first", "n", F.lag("last").over(wc).alias("prev"),
                             F.sum("n").over(wc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
                             .alias("track_n"))
-    joins = linked.filter(F.col("prev").isNotNull()).select(
-        "track_id", F.col("prev.x").alias("x1"), F.col("prev.y").alias("y1"),
-        F.col("first.x").alias("x2"), F.col("first.y").alias("y2"))
-    lone = linked.filter(F.col("track_n") == 1).select(
-        "track_id", F.col("first.x").alias("x1"), F.col("first.y").alias("y1"),
-        F.col("first.x").alias("x2"), F.col("first.y").alias("y2"))
-    return inner.unionByName(joins).unionByName(lone)
+    start = F.when(F.col("prev").isNull(), F.col("first")).otherwise(F.col("prev"))
+    joins = linked.filter(F.col("prev").isNotNull() | (F.col("track_n") == 1)).select(
+        "track_id", start["x"].alias("x1"), start["y"].alias("y1"), F.col("first.x").alias("x2"), F.col("first.y").alias("y2"))
+    return inner.unionByName(joins)
 
 
 def lengths_inside(x1, y1, x2, y2, polygon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

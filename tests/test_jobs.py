@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import os
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -83,6 +85,22 @@ def test_track_lengths_in_a_square_zone(spark):
     assert got == {1: pytest.approx(10.0), 2: 0.0, 4: 0.0}
 
 
+def test_segments_sum_up_each_chunk_once(spark):
+    """Fixes are dealt out by chunk once, for steps and chunk ends alike; values hold for missing times, repeats and empty feeds."""
+    t0, hour = dt.datetime(2026, 3, 1), dt.timedelta(hours=1)
+    rows = [(1, 2, t0 + hour, 2.0, 0.0), (1, 1, t0, 1.0, 0.0), (1, 3, t0 + hour, 3.0, 0.0), (1, 0, None, 0.0, 0.0),
+            (2, 1, t0, 5.0, 5.0), (3, 1, t0, 4.0, 4.0), (3, 1, t0, 4.0, 4.0), (4, 1, None, 6.0, 6.0), (None, 1, t0, 7.0, 7.0), (None, 2, t0, 8.0, 7.0)]
+    fixes = spark.createDataFrame(rows, "track_id bigint, seq bigint, recorded_at timestamp, x double, y double").repartition(3)
+    segs = zones.track_segments(fixes)
+    assert Counter(map(tuple, segs.collect())) == Counter([
+        (1, 0.0, 0.0, 1.0, 0.0), (1, 1.0, 0.0, 2.0, 0.0), (1, 2.0, 0.0, 3.0, 0.0), (2, 5.0, 5.0, 5.0, 5.0), (3, 4.0, 4.0, 4.0, 4.0),
+        (4, 6.0, 6.0, 6.0, 6.0), (None, 7.0, 7.0, 8.0, 7.0)])
+    ran = segs._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    by_chunk = [line for line in ran.splitlines() if re.search(r"Exchange hashpartitioning\(track_id#\d+L?, _chunk#", line)]
+    assert len([line for line in by_chunk if "ReusedExchange" not in line]) == 1
+    assert zones.track_segments(fixes.limit(0)).count() == 0
+
+
 def test_long_segments_are_listed_in_few_cells(spark):
     """A segment 20,000 units wide and high, and one that passes all zones by."""
     segs = spark.createDataFrame([(1, -10000.0, -10000.0, 10000.0, 10000.0), (2, -9000.0, 200.0, 9000.0, 100.0), (3, 2.0, 2.0, 3.0, 2.0)],
