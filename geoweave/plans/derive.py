track_convex_hulls: merge a task's corners of a track in one group

Symptom: 63.5 CPU seconds for 1.2 million fixes of 18,000 tracks, 43 s of task time in the middle merge, and shuffled data that grows faster than the feed.
Evidence: The middle merge dealt corners out by position. It took in 167,179 rows and gave 166,826: nearly every group had one corner, and each cost a call of its own.
Fix: Corners are grouped by the task that found them, so a small track is whole there. A hot track still has a group for each task that read it, up to 256, and never needs more room than its last merge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1417 -> 359 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 80 -> 17 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 7388 -> 1181 s, shuffle 0.54 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 468 -> 30 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1433 -> 365 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 84 -> 17 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -24,7 +24,7 @@ from geoweave.sources.tables import first_per_key, pairs_of, read_table, spread
 
 HULL_DDL = f"n_corners int, area double, geom {GEOM_DDL}"
 TIN_DDL = f"triangles int, area double, geom {GEOM_DDL}"
-# Buckets of the middle hull level; bounds the rows one task merges per track.
+# Most groups of a track on the middle hull level; bounds the rows one task merges per track.
 HULL_BUCKETS = 256
 
 
@@ -104,10 +104,14 @@ def _batch_hulls(key: str):
 
 
 def hulls_of_groups(points: DataFrame, key: str) -> DataFrame:
-    """(key, n_corners, area, geom) hull of all (x, y) rows of each key, for any group size."""
+    """(key, n_corners, area, geom) hull of all (x, y) rows of each key, for any group size.
+
+    The middle level merges what one task of the first has found of a key: a small key
+    is whole there, while a hot one has a group for each task that read some of it.
+    """
     corner_ddl = f"{key} bigint, x double, y double"
     level1 = points.select(key, "x", "y").mapInArrow(_batch_hulls(key), corner_ddl)
-    bucketed = level1.withColumn("_b", F.pmod(F.xxhash64("x", "y"), F.lit(HULL_BUCKETS)))
+    bucketed = level1.withColumn("_b", F.pmod(F.spark_partition_id(), F.lit(HULL_BUCKETS)))
 
     def middle(rows):
         corners = planar.hull_corners([(r["x"], r["y"]) for r in rows])

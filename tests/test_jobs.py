@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geoweave.functions import planar, vector
 from geoweave.functions.geometry import GEOM_DDL
+from geoweave.operators.rowwise import map_groups
 from geoweave.plans import clashes, deliveries, derive, layers, textio, tracks, zones
 from geoweave.sources.tables import read_table
 from geoweave.streaming import feeds
@@ -139,6 +140,24 @@ def test_track_hulls_match_one_pass_hull(spark, data_dir):
     assert got == {k: len(planar.hull_corners(v)) for k, v in pts.items()}
 
 
+def test_points_read_by_one_task_are_merged_in_one_group(spark, monkeypatch):
+    """Each key has one group for each task that read it, whatever its number of corners; null keys and repeats count too."""
+    circle = [(np.cos(a), np.sin(a)) for a in np.arange(40).tolist()]
+    rows = [(k, float(x), float(y)) for k in (1, 2, None) for x, y in circle + circle[:5]] + [(3, 1.0, 2.0)]
+    groups = []
+
+    def noted(df, keys, *rest):
+        groups.append(df.groupBy(*keys).count().count())
+        return map_groups(df, keys, *rest)
+
+    monkeypatch.setattr(derive, "map_groups", noted)
+    points = spark.createDataFrame(rows, "track_id bigint, x double, y double")
+    got = {r["track_id"]: r["n_corners"] for r in derive.hulls_of_groups(points.coalesce(1), "track_id").collect()}
+    assert got == {1: 40, 2: 40, None: 40, 3: 1} and groups == [4, 4]
+    spread_out = derive.hulls_of_groups(points.repartition(3), "track_id").collect()
+    assert {r["track_id"]: r["n_corners"] for r in spread_out} == got
+
+
 def test_triangulation_area_equals_polygon_area(spark, data_dir):
     tri = {r["n_vertices"]: r for r in derive.workload_triangulate_poly(spark, data_dir).collect()}
     area = {r["n_vertices"]: r for r in layers.workload_area_polygon(spark, data_dir).collect()}
