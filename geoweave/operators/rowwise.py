track_convex_hulls: hand small groups to Python many at a time

Symptom: 24.6 CPU seconds for 1.2 million fixes, though merging the corners of 18,000 tracks is little work.
Evidence: Both merges took 15 s of task time for about 160,000 rows each; the first pass over 1.2 million fixes took 6 s. Each group was sent to Python as a stream of its own.
Fix: map_groups sorts the rows by key and cuts the groups apart as they come, many to a batch. Only the rows of one group are held at a time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1417 -> 359 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 80 -> 17 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 7388 -> 1181 s, shuffle 0.54 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 468 -> 30 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1433 -> 365 s, shuffle 0.09 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 84 -> 17 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -8,6 +8,8 @@ Spark gave them; nothing passes through the Spark driver.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,15 +36,21 @@ def map_rows(df: DataFrame, fn: Callable[[dict], dict | None], schema: StructTyp
 
 def map_groups(df: DataFrame, keys: list[str], fn: Callable[[list[dict]], list[dict]],
                schema: StructType | str) -> DataFrame:
-    """Apply ``fn`` to the rows of each group of ``keys``; it returns output rows.
+    """Apply ``fn`` to the rows of each group of ``keys`` (whole numbers or texts); it returns output rows.
 
     One group is handled by one task, so callers bound a group's size first
-    (for example by a partial step keyed on a finer key).
+    (for example by a partial step keyed on a finer key).  Rows come sorted by
+    key, many groups to an Arrow batch: ``applyInArrow`` sends each group by
+    itself, which costs more than the work on a small one.
     """
     spark_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
-    def run(table: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(fn(table.to_pylist()), schema=arrow_schema)
+    def run(batches):
+        rows = (row for batch in batches for start in range(0, batch.num_rows, SLICE_ROWS)
+                for row in batch.slice(start, SLICE_ROWS).to_pylist())
+        out = (row for _, group in groupby(rows, itemgetter(*keys)) for row in fn(list(group)))
+        for part in batched(out, SLICE_ROWS):
+            yield pa.RecordBatch.from_pylist(list(part), schema=arrow_schema)
 
-    return df.groupBy(*keys).applyInArrow(run, spark_schema)
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, spark_schema)
