simplify_tracks: finish short stretches of a track in one go

Symptom: 2.26 million rows read for a feed of 1.21 million, 100 exchanges and 42.7 CPU seconds.
Evidence: Tracks over several hours were split in rounds until every stretch lay within one hour, and each round read the hourly chunks of all tracks again.
Fix: Stretches of up to 3,600 steps, as many as an hour holds at one fix a second, are put together from their chunks and finished at once. Only longer ones are split in rounds, and these read the chunks of long tracks alone.
Effect: at 1 GB of input CPU 1652 -> 1272 s, shuffle 1.12 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 19.94 -> 2.58 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3938 -> 2600 s, shuffle 11.44 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 111.16 -> 15.14 GB, longest task 59 -> 38 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1725 -> 1326 s, shuffle 1.12 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 19.94 -> 2.58 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -2,9 +2,10 @@
 
 A stretch between two kept vertices is split at its farthest vertex while that lies
 more than the tolerance from the straight segment.  Tracks are held in hourly chunks.
-Stretches over several chunks are split in rounds: every chunk names its own farthest
-vertex, the farthest of these wins.  What lies within one chunk is then finished there
-in one go.  No task ever holds all fixes of a track, only those that are kept.
+Long stretches over several chunks are split in rounds: every chunk names its own
+farthest vertex, the farthest of these wins.  What is short or lies within one chunk is
+then finished in one go.  No task ever holds all fixes of a long track, only those that
+are kept.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from geoweave.session import stored
 from geoweave.sources.tables import read_table
 
 TOLERANCE = 0.05
-
+# Steps of a stretch that is finished in one go: an hour has as many at one fix a second.
+SHORT = 3600
 
 
 def off_segment(z: np.ndarray, a: complex, b: complex) -> np.ndarray:
@@ -86,9 +88,17 @@ def _farthest(chunks: DataFrame, stretches: DataFrame) -> DataFrame:
 
 
 def _finish(chunks: DataFrame, stretches: DataFrame, tolerance: float) -> DataFrame:
-    """(track_id, at, x, y): the vertices to keep inside stretches that lie in one chunk."""
-    inner = stretches.groupBy("track_id", F.col("a_chunk").alias("chunk")).agg(F.collect_list(F.struct("a", "b")).alias("parts"))
+    """(track_id, at, x, y): the vertices to keep inside stretches that lie in one chunk or are short."""
+    inner = stretches.filter("a_chunk = b_chunk").groupBy("track_id", F.col("a_chunk").alias("chunk")).agg(
+        F.collect_list(F.struct("a", "b")).alias("parts"))
     rows = chunks.join(inner, ["track_id", "chunk"]).select("track_id", "start", "x", "y", "parts")
+    across = stretches.filter("a_chunk < b_chunk").select("track_id", "a", "b", F.explode(F.sequence("a_chunk", "b_chunk")).alias("chunk"))
+    low = F.greatest(F.col("a") - F.col("start"), F.lit(0)).cast("int")
+    piece = [F.slice(c, low + 1, (F.col("b") - F.col("start") + 1).cast("int") - low).alias(c) for c in ("x", "y")]
+    joined = chunks.join(across, ["track_id", "chunk"]).groupBy("track_id", "a", "b").agg(
+        F.array_sort(F.collect_list(F.struct("chunk", *piece))).alias("v"))
+    rows = rows.unionByName(joined.select("track_id", F.col("a").alias("start"), F.flatten("v.x").alias("x"), F.flatten("v.y").alias("y"),
+                                          F.array(F.struct("a", "b")).alias("parts")))
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,30 +112,37 @@ def _finish(chunks: DataFrame, stretches: DataFrame, tolerance: float) -> DataFr
     return rows.mapInArrow(thin, "track_id bigint, at bigint, x double, y double")
 
 
-def thin_tracks(fixes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+def thin_tracks(fixes: DataFrame, tolerance: float = TOLERANCE, short: int = SHORT) -> DataFrame:
     """(track_id, n_points, n_kept, length, geom): the line through each track's fixes, thinned.
 
     ``fixes`` has distinct (track_id, seq) and no null coordinates.  First and last
-    vertices stay; among equally far ones the earliest is kept.
+    vertices stay; among equally far ones the earliest is kept.  Stretches of up to
+    ``short`` steps are finished in one go.
     """
     chunks = _chunks(fixes)
     ends = chunks.groupBy("track_id").agg(
         F.sum(F.size("x")).alias("n_points"), F.max("chunk").alias("b_chunk"),
+        # Fixes without a time are in no chunk but count in ``start``: such a track has no vertex at place 0 to begin with.
+        F.when(F.min("start") == 0, F.lit(short)).otherwise(0).alias("short"),
         F.min_by(F.struct(F.col("x")[0].alias("x"), F.col("y")[0].alias("y")), "chunk").alias("first"),
         F.max_by(F.struct(F.element_at("x", -1).alias("x"), F.element_at("y", -1).alias("y")), "chunk").alias("last"))
     ends = stored(ends, "track-ends")
     kept = [ends.select("track_id", F.lit(0).cast("bigint").alias("at"), "first.x", "first.y"),
             ends.filter("n_points > 1").select("track_id", (F.col("n_points") - 1).alias("at"), "last.x", "last.y")]
-    wide = ends.selectExpr("track_id", "0L a", "n_points - 1 b", "1 a_chunk", "b_chunk", "first.x ax", "first.y ay", "last.x bx", "last.y by")
-    narrow = [wide.filter("a_chunk = b_chunk")]
-    wide = wide.filter("a_chunk < b_chunk and b > a + 1")
-    while not wide.isEmpty():
-        split = stored(_farthest(chunks, wide).filter(F.col("far.off") > tolerance).withColumn("at", -F.col("far.before")), "track-splits")
+    whole = ends.selectExpr("track_id", "0L a", "n_points - 1 b", "1 a_chunk", "b_chunk", "first.x ax", "first.y ay", "last.x bx", "last.y by",
+                            "short").filter("b > a + 1")
+    at_once = F.expr("a_chunk = b_chunk or b - a <= short")
+    narrow, wide = [whole.filter(at_once)], whole.filter(~at_once)
+    seeking = not wide.isEmpty()
+    long = stored(chunks.join(wide, "track_id", "left_semi"), "long-tracks") if seeking else None
+    while seeking:
+        split = stored(_farthest(long, wide).filter(F.col("far.off") > tolerance).withColumn("at", -F.col("far.before")), "track-splits")
         kept.append(split.select("track_id", "at", "far.x", "far.y"))
-        halves = split.selectExpr("track_id", "a", "at b", "a_chunk", "far.chunk b_chunk", "ax", "ay", "far.x bx", "far.y by").unionByName(
-            split.selectExpr("track_id", "at a", "b", "far.chunk a_chunk", "b_chunk", "far.x ax", "far.y ay", "bx", "by")).filter("b > a + 1")
-        narrow.append(halves.filter("a_chunk = b_chunk"))
-        wide = halves.filter("a_chunk < b_chunk")
+        halves = split.selectExpr("track_id", "short", """stack(2, a, at, a_chunk, far.chunk, ax, ay, far.x, far.y,
+            at, b, far.chunk, b_chunk, far.x, far.y, bx, by) as (a, b, a_chunk, b_chunk, ax, ay, bx, by)""").filter("b > a + 1")
+        narrow.append(halves.filter(at_once))
+        wide = halves.filter(~at_once)
+        seeking = not wide.isEmpty()
     kept.append(_finish(chunks, _all(narrow), tolerance))
     lines = _all(kept).groupBy("track_id").agg(F.array_sort(F.collect_list(F.struct("at", "x", "y"))).alias("v"))
     steps = F.transform(F.slice("v", 2, F.greatest(F.size("v") - 1, F.lit(0))),
